@@ -1,0 +1,47 @@
+"""Joins of a large fact-side DataFrame to a lookup dimension.
+
+A dimension is broadcast only after its row count has been checked against a
+bound.  Beyond the bound the join is a shuffle join in which each dimension
+row is copied to a fixed number of salt buckets and each fact row is sent to
+one bucket chosen by a hash of its own columns, so a single hot key (one
+seller carrying a third of all lines) is spread over many tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+DEFAULT_SALT_BUCKETS = 32
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+    """True when the dimension has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+) -> DataFrame:
+    """Equi-join ``facts`` to ``dim`` on ``key`` (``dim`` holds one row per key)."""
+    if how not in ("inner", "left"):
+        raise ValueError("lookup_join supports inner and left joins")
+    if fits_broadcast(dim, max_broadcast_rows):
+        return facts.join(F.broadcast(dim), key, how)
+    salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(salt_buckets)))
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    return salted_facts.join(salted_dim, [key, "_salt"], how).drop("_salt")
+
+
+def anti_lookup(facts: DataFrame, dim: DataFrame, key: str, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``facts`` whose ``key`` is not in ``dim``; the key set is broadcast only when small."""
+    keys = dim.select(key).distinct()
+    if fits_broadcast(keys, max_broadcast_rows):
+        keys = F.broadcast(keys)
+    return facts.join(keys, key, "left_anti")

@@ -1,0 +1,431 @@
+"""DuckDB SQL stating what the jobs return, over tables registered as views under their names.
+
+These statements are an independent second implementation used by the test
+suite: each is plain set-based SQL written from the definition of the job,
+so a difference from the Spark job points at a bug in one of them.  Shared
+pieces (curation, the order-region basis) are CTE constants composed into
+the per-job statements.
+"""
+
+from __future__ import annotations
+
+# Whitespace characters trimmed from codes: space, tab, LF, VT, FF, CR.
+_WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+FACT_COLUMN_LIST = """ack_id, "timestamp", log_time, order_id, customer_id, order_status,
+       order_purchase_timestamp, order_delivered_customer_date, payment_sequential,
+       payment_type, payment_installments, payment_value, order_item_id, product_id,
+       seller_ids, shipping_limit_date, price, freight_value, publish_time, delivery_time"""
+
+# Staging rows after rounding, the delivery-hours derivation and the column
+# drop, before the completeness filter.
+PREPARED_FACT_CTE = """prepared AS (
+  SELECT ack_id, "timestamp", log_time, order_id, customer_id, order_status,
+         order_purchase_timestamp, order_delivered_customer_date, payment_sequential,
+         payment_type, payment_installments,
+         CAST(round(payment_value, 2) AS DOUBLE) AS payment_value,
+         order_item_id, product_id, seller_ids, shipping_limit_date,
+         CAST(round(price, 2) AS DOUBLE) AS price,
+         CAST(round(freight_value, 2) AS DOUBLE) AS freight_value,
+         publish_time,
+         CAST(floor(date_diff('second', order_purchase_timestamp, order_delivered_customer_date) / 3600) AS BIGINT)
+           AS delivery_time,
+         id
+  FROM {source}
+)"""
+
+COMPLETE_ROW = """ack_id IS NOT NULL AND "timestamp" IS NOT NULL AND log_time IS NOT NULL
+  AND order_id IS NOT NULL AND customer_id IS NOT NULL AND order_status IS NOT NULL
+  AND order_purchase_timestamp IS NOT NULL AND order_delivered_customer_date IS NOT NULL
+  AND payment_sequential IS NOT NULL AND payment_type IS NOT NULL AND payment_installments IS NOT NULL
+  AND payment_value IS NOT NULL AND order_item_id IS NOT NULL AND product_id IS NOT NULL
+  AND seller_ids IS NOT NULL AND shipping_limit_date IS NOT NULL AND price IS NOT NULL
+  AND freight_value IS NOT NULL AND publish_time IS NOT NULL AND delivery_time IS NOT NULL"""
+
+# The curated fact of all staging rows.
+CURATED_FACT_CTES = (
+    PREPARED_FACT_CTE.format(source="order_staging")
+    + f""",
+fact AS (SELECT {FACT_COLUMN_LIST} FROM prepared WHERE {COMPLETE_ROW})"""
+)
+
+SELLER_REGIONS_CTE = f"""seller_regions AS (
+  SELECT s.seller_id,
+         CASE WHEN st.state_name IS NOT NULL THEN upper(trim(s.seller_state, {_WS})) END AS region,
+         st.state_name, st.macro_region
+  FROM sellers s
+  LEFT JOIN states st ON upper(trim(s.seller_state, {_WS})) = upper(trim(st.state_code, {_WS}))
+)"""
+
+ORDER_SCORES_CTE = """order_scores AS (
+  SELECT order_id, count(*) AS reviews, sum(review_score) / count(*) AS score
+  FROM (SELECT DISTINCT * FROM order_reviews)
+  GROUP BY order_id
+)"""
+
+# One row per (order, seller region) with the order's greatest delivery hours
+# and its review score; ``basis_all`` adds a NULL-region row for orders
+# without any region.
+REGION_BASIS_CTES = (
+    CURATED_FACT_CTES
+    + ",\n"
+    + SELLER_REGIONS_CTE
+    + ",\n"
+    + ORDER_SCORES_CTE
+    + """,
+order_hours AS (SELECT order_id, max(delivery_time) AS hours FROM fact GROUP BY order_id),
+order_sellers AS (
+  SELECT DISTINCT order_id, unnest(from_json(seller_ids, '["VARCHAR"]')) AS seller_id FROM fact
+),
+pairs AS (
+  SELECT DISTINCT o.order_id, r.region, r.macro_region
+  FROM order_sellers o JOIN seller_regions r ON o.seller_id = r.seller_id
+  WHERE r.region IS NOT NULL
+),
+basis AS (
+  SELECT p.order_id, p.region, p.macro_region, h.hours, sc.score
+  FROM pairs p JOIN order_hours h ON p.order_id = h.order_id
+  LEFT JOIN order_scores sc ON p.order_id = sc.order_id
+),
+basis_all AS (
+  SELECT h.order_id, p.region, p.macro_region, h.hours
+  FROM order_hours h LEFT JOIN pairs p ON p.order_id = h.order_id
+),
+counted AS (SELECT * FROM basis WHERE hours >= 0),
+region_measures AS (
+  SELECT region, count(*) AS orders,
+         CAST(sum(hours) AS DOUBLE) / count(*) / 24 AS mean_days,
+         count(score) AS reviewed_orders,
+         sum(score) / count(score) AS mean_score
+  FROM counted GROUP BY region
+),
+overall AS (
+  SELECT CAST(sum(hours) AS DOUBLE) / count(*) / 24 AS max_days
+  FROM (SELECT DISTINCT order_id, hours FROM counted)
+)"""
+)
+
+DELIVERY_BY_REGION_SQL = f"""WITH {REGION_BASIS_CTES}
+SELECT region, CAST(orders AS BIGINT) AS orders, mean_days FROM region_measures"""
+
+REVIEWS_BY_REGION_SQL = f"""WITH {REGION_BASIS_CTES}
+SELECT region, CAST(reviewed_orders AS BIGINT) AS reviewed_orders, mean_score
+FROM region_measures WHERE reviewed_orders > 0"""
+
+ORDER_REGIONS_SQL = f"""WITH {REGION_BASIS_CTES}
+SELECT order_id, region, macro_region, hours, score FROM basis"""
+
+ORDER_REVIEW_SCORES_SQL = f"""WITH {ORDER_SCORES_CTE}
+SELECT order_id, CAST(reviews AS BIGINT) AS reviews, score FROM order_scores"""
+
+SELLER_REGION_DIMENSION_SQL = f"""WITH {SELLER_REGIONS_CTE}
+SELECT seller_id, region, state_name, macro_region FROM seller_regions"""
+
+ORDER_KPIS_SQL = f"""WITH {CURATED_FACT_CTES}, {ORDER_SCORES_CTE},
+fact_orders AS (SELECT DISTINCT order_id FROM fact)
+SELECT CAST(count(*) AS BIGINT) AS orders, sum(s.score) / count(s.score) AS mean_score
+FROM fact_orders f LEFT JOIN order_scores s ON f.order_id = s.order_id"""
+
+DELIVERY_VS_REVIEWS_SQL = f"""WITH {REGION_BASIS_CTES},
+points AS (SELECT mean_days AS x, mean_score AS y FROM region_measures WHERE mean_score IS NOT NULL)
+SELECT CAST(count(*) AS BIGINT) AS regions,
+       CASE WHEN var_samp(x) > 0 THEN covar_samp(y, x) / var_samp(x) END AS slope,
+       CASE WHEN stddev_samp(x) > 0 AND stddev_samp(y) > 0
+            THEN covar_samp(y, x) / (stddev_samp(x) * stddev_samp(y)) END AS correlation
+FROM points"""
+
+MACRO_REGION_SUMMARY_SQL = f"""WITH {REGION_BASIS_CTES},
+levels AS (
+  SELECT DISTINCT 0 AS level, macro_region, region, order_id, hours, score FROM counted
+  UNION ALL
+  SELECT DISTINCT 1, macro_region, NULL, order_id, hours, score FROM counted
+  UNION ALL
+  SELECT DISTINCT 2, NULL, NULL, order_id, hours, score FROM counted
+)
+SELECT macro_region, region, CAST(level AS INTEGER) AS level, CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(hours) AS DOUBLE) / count(*) / 24 AS mean_days,
+       CAST(count(score) AS BIGINT) AS reviewed_orders,
+       sum(score) / count(score) AS mean_score
+FROM levels GROUP BY level, macro_region, region"""
+
+LABELLED_REGIONS_CTE = """labelled AS (
+  SELECT m.*, CASE WHEN m.mean_score IS NULL THEN NULL
+                   WHEN m.mean_score >= 4.2 AND m.mean_days <= o.max_days THEN 'benchmark'
+                   ELSE 'needs improvement' END AS label
+  FROM region_measures m, overall o
+)"""
+
+CLASSIFY_REGIONS_SQL = f"""WITH {REGION_BASIS_CTES}, {LABELLED_REGIONS_CTE}
+SELECT region, mean_days, mean_score, label FROM labelled WHERE mean_score IS NOT NULL"""
+
+REGIONAL_DASHBOARD_SQL = f"""WITH {REGION_BASIS_CTES}, {LABELLED_REGIONS_CTE},
+names AS (SELECT DISTINCT region, state_name, macro_region FROM seller_regions WHERE region IS NOT NULL)
+SELECT l.region, n.state_name, n.macro_region, CAST(l.orders AS BIGINT) AS orders, l.mean_days,
+       CAST(l.reviewed_orders AS BIGINT) AS reviewed_orders, l.mean_score, l.label
+FROM labelled l LEFT JOIN names n ON l.region = n.region"""
+
+REGION_RANKINGS_SQL = f"""WITH {REGION_BASIS_CTES},
+ranked AS (
+  SELECT 'fastest' AS list, row_number() OVER (ORDER BY mean_days ASC, region ASC) AS rank, region, mean_days AS value
+  FROM region_measures
+  UNION ALL
+  SELECT 'best_reviewed', row_number() OVER (ORDER BY mean_score DESC, region ASC), region, mean_score
+  FROM region_measures WHERE mean_score IS NOT NULL
+  UNION ALL
+  SELECT 'slowest', row_number() OVER (ORDER BY mean_days DESC, region ASC), region, mean_days
+  FROM region_measures
+  UNION ALL
+  SELECT 'worst_reviewed', row_number() OVER (ORDER BY mean_score ASC, region ASC), region, mean_score
+  FROM region_measures WHERE mean_score IS NOT NULL
+)
+SELECT list, CAST(rank AS INTEGER) AS rank, region, value FROM ranked
+WHERE (list IN ('fastest', 'best_reviewed') AND rank <= 3) OR (list IN ('slowest', 'worst_reviewed') AND rank = 1)"""
+
+REVIEW_SCORE_DISTRIBUTION_SQL = f"""WITH {REGION_BASIS_CTES},
+per_score AS (
+  SELECT region, CAST(round(score) AS INTEGER) AS score, count(*) AS orders
+  FROM counted WHERE score IS NOT NULL GROUP BY region, CAST(round(score) AS INTEGER)
+)
+SELECT region, score, CAST(orders AS BIGINT) AS orders,
+       orders / sum(orders) OVER (PARTITION BY region) AS share
+FROM per_score"""
+
+NEGATIVE_DELIVERY_ORDERS_SQL = f"""WITH {REGION_BASIS_CTES}
+SELECT region, CAST(count(*) AS BIGINT) AS orders, min(hours) AS min_hours
+FROM basis_all WHERE hours < 0 GROUP BY region"""
+
+CURATED_FACT_SQL = f"""WITH {CURATED_FACT_CTES}
+SELECT * FROM fact"""
+
+CURATION_GATE_SQL = """SELECT count(*) > 0 AS has_new, CAST(count(*) AS BIGINT) AS new_rows
+FROM order_staging WHERE "timestamp" > TIMESTAMP '2000-01-01 00:00:00'"""
+
+STAGING_HIGH_WATER_MARK_SQL = """SELECT coalesce(max("timestamp"), TIMESTAMP '2000-01-01 00:00:00') AS next_cursor
+FROM order_staging WHERE "timestamp" > TIMESTAMP '2000-01-01 00:00:00'"""
+
+STAGING_ROWS_AFTER_CURSOR_SQL = """SELECT * FROM order_staging WHERE "timestamp" > TIMESTAMP '2000-01-01 00:00:00'"""
+
+# One fact row per ack id: the smallest staging id among its copies.
+FACT_PER_ACK_SQL = (
+    "WITH "
+    + PREPARED_FACT_CTE.format(
+        source="(SELECT * FROM order_staging QUALIFY row_number() OVER (PARTITION BY ack_id ORDER BY id) = 1)"
+    )
+    + f"""
+SELECT {FACT_COLUMN_LIST} FROM prepared WHERE {COMPLETE_ROW}"""
+)
+
+CURATION_RECONCILIATION_SQL = (
+    "WITH "
+    + PREPARED_FACT_CTE.format(source="order_staging")
+    + f"""
+SELECT CAST("timestamp" AS DATE) AS load_date, CAST(count(*) AS BIGINT) AS staging_rows,
+       CAST(count(*) FILTER (WHERE {COMPLETE_ROW}) AS BIGINT) AS fact_rows,
+       CAST(count(*) - count(*) FILTER (WHERE {COMPLETE_ROW}) AS BIGINT) AS removed
+FROM prepared GROUP BY CAST("timestamp" AS DATE)"""
+)
+
+FIVE_MINUTE_ROUNDS_SQL = (
+    "WITH "
+    + PREPARED_FACT_CTE.format(source="order_staging")
+    + f""",
+rounds AS (
+  SELECT *, date_trunc('hour', "timestamp")
+            + to_minutes(CAST(5 * ceil((extract(epoch FROM "timestamp") - extract(epoch FROM date_trunc('hour', "timestamp"))) / 300) AS BIGINT))
+            AS window_end
+  FROM prepared
+)
+SELECT window_end, CAST(count(*) AS BIGINT) AS staging_rows,
+       CAST(count(*) FILTER (WHERE {COMPLETE_ROW}) AS BIGINT) AS fact_rows,
+       max("timestamp") AS cursor
+FROM rounds GROUP BY window_end"""
+)
+
+INCOMPLETE_ROW_CAUSES_SQL = (
+    "WITH "
+    + PREPARED_FACT_CTE.format(source="order_staging")
+    + """
+UNPIVOT (
+  SELECT """
+    + ",\n         ".join(
+        f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS {c}"
+        for c in [
+            "ack_id", '"timestamp"', "log_time", "order_id", "customer_id", "order_status",
+            "order_purchase_timestamp", "order_delivered_customer_date", "payment_sequential",
+            "payment_type", "payment_installments", "payment_value", "order_item_id", "product_id",
+            "seller_ids", "shipping_limit_date", "price", "freight_value", "publish_time", "delivery_time",
+        ]
+    )
+    + """
+  FROM prepared
+) ON COLUMNS(*) INTO NAME column_name VALUE rows"""
+)
+
+FACT_ORDER_GRAIN_SQL = f"""WITH {CURATED_FACT_CTES},
+payments AS (SELECT DISTINCT order_id, payment_sequential, CAST(payment_value AS DECIMAL(20, 2)) AS v FROM fact),
+totals AS (
+  SELECT order_id, count(DISTINCT payment_sequential) AS payments, CAST(sum(v) AS DOUBLE) AS payment_total
+  FROM payments GROUP BY order_id
+)
+SELECT f.order_id, min(customer_id) AS customer_id, min(order_purchase_timestamp) AS order_purchase_timestamp,
+       min(order_delivered_customer_date) AS order_delivered_customer_date, max(delivery_time) AS delivery_time,
+       CAST(any_value(t.payments) AS BIGINT) AS payments, any_value(t.payment_total) AS payment_total,
+       max(price) AS price, max(freight_value) AS freight_value
+FROM fact f JOIN totals t ON f.order_id = t.order_id
+GROUP BY f.order_id"""
+
+COLLECTION_RATE_PER_MINUTE_SQL = """SELECT date_trunc('minute', "timestamp") AS minute, CAST(count(*) AS BIGINT) AS records
+FROM order_staging WHERE "timestamp" IS NOT NULL GROUP BY 1"""
+
+PEAK_COLLECTION_MINUTE_SQL = f"""SELECT minute, records FROM ({COLLECTION_RATE_PER_MINUTE_SQL})
+ORDER BY records DESC, minute ASC LIMIT 1"""
+
+DEDUPE_STAGING_REPLAYS_SQL = """SELECT id, ack_id, "timestamp", log_time, order_id, customer_id, order_status,
+       order_purchase_timestamp, order_approved_at, order_delivered_carrier_date, order_delivered_customer_date,
+       order_estimated_delivery_date, payment_type, payment_sequential, payment_installments, payment_value,
+       order_item_id, product_id, seller_ids, shipping_limit_date, price, freight_value, publish_time, ordering_key
+FROM order_staging
+QUALIFY row_number() OVER (PARTITION BY order_id, order_item_id, payment_sequential, log_time
+                           ORDER BY "timestamp", id) = 1"""
+
+NEWEST_PUBLISHED_FIRST_SQL = """SELECT id, publish_time,
+       CAST(row_number() OVER (ORDER BY publish_time DESC NULLS FIRST, id ASC) AS BIGINT) AS rank
+FROM order_staging"""
+
+ORDER_LOG_COLUMNS = """log_time, order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+       order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date, payment_type,
+       payment_sequential, payment_installments, payment_value, order_item_id, product_id, seller_ids,
+       shipping_limit_date, price, freight_value"""
+
+SERVE_LATEST_ORDER_SQL = f"""SELECT {ORDER_LOG_COLUMNS} FROM order_log WHERE log_time IS NOT NULL
+ORDER BY log_time DESC, order_id ASC, payment_sequential ASC LIMIT 1"""
+
+LATEST_RECORD_PER_ORDER_SQL = f"""SELECT DISTINCT {ORDER_LOG_COLUMNS} FROM order_log
+QUALIFY rank() OVER (PARTITION BY order_id ORDER BY log_time DESC NULLS LAST, payment_sequential DESC NULLS LAST) = 1"""
+
+ORDER_LOG_REPLAYS_SQL = f"""SELECT order_id, log_time, payment_sequential, CAST(count(*) AS BIGINT) AS copies
+FROM order_log GROUP BY ALL HAVING count(*) > 1""".replace("GROUP BY ALL", f"GROUP BY {ORDER_LOG_COLUMNS}")
+
+RECORD_RULE_ERRORS_SQL = """SELECT order_id, log_time, errors FROM (
+  SELECT order_id, log_time, list_sort(list_filter([
+    CASE WHEN customer_id IS NULL OR length(customer_id) > 32 THEN 'customer_id' END,
+    CASE WHEN freight_value IS NULL THEN 'freight_value' END,
+    CASE WHEN log_time IS NULL THEN 'log_time' END,
+    CASE WHEN order_id IS NULL OR length(order_id) > 32 THEN 'order_id' END,
+    CASE WHEN order_item_id IS NULL THEN 'order_item_id' END,
+    CASE WHEN order_purchase_timestamp IS NULL THEN 'order_purchase_timestamp' END,
+    CASE WHEN order_status IS NULL THEN 'order_status' END,
+    CASE WHEN payment_installments IS NULL THEN 'payment_installments' END,
+    CASE WHEN payment_sequential IS NULL THEN 'payment_sequential' END,
+    CASE WHEN payment_value IS NULL THEN 'payment_value' END,
+    CASE WHEN price IS NULL THEN 'price' END
+  ], lambda x: x IS NOT NULL)) AS errors
+  FROM order_log
+) WHERE len(errors) > 0"""
+
+SERVE_ORDERS_AFTER_CURSOR_SQL = """SELECT log_time, order_id, customer_id, order_status, order_purchase_timestamp,
+       order_approved_at, order_delivered_carrier_date, order_delivered_customer_date,
+       order_estimated_delivery_date, payment_type, payment_sequential, payment_installments,
+       CAST(payment_value AS DOUBLE) AS payment_value, order_item_id, product_id, seller_ids,
+       shipping_limit_date, CAST(price AS DOUBLE) AS price, CAST(freight_value AS DOUBLE) AS freight_value
+FROM order_log
+WHERE log_time > TIMESTAMP '2000-01-01 00:00:00'
+  AND log_time IS NOT NULL AND order_id IS NOT NULL AND customer_id IS NOT NULL AND order_status IS NOT NULL
+  AND order_purchase_timestamp IS NOT NULL AND payment_sequential IS NOT NULL
+  AND payment_installments IS NOT NULL AND payment_value IS NOT NULL AND order_item_id IS NOT NULL
+  AND price IS NOT NULL AND freight_value IS NOT NULL
+  AND length(order_id) <= 32 AND length(customer_id) <= 32"""
+
+BUILD_ORDER_VIEW_SQL = """WITH lines AS (
+  SELECT order_id, CAST(count(*) AS INTEGER) AS order_item_id,
+         list_sort(list_distinct(list(product_id))) AS product_id,
+         list_sort(list_distinct(list(seller_id))) AS seller_ids,
+         max(shipping_limit_date) AS shipping_limit_date,
+         CAST(sum(price) AS DECIMAL(10, 2)) AS price, CAST(sum(freight_value) AS DECIMAL(10, 2)) AS freight_value
+  FROM order_lines GROUP BY order_id
+)
+SELECT h.order_id, h.customer_id, h.order_status, h.order_purchase_timestamp, h.order_approved_at,
+       h.order_delivered_carrier_date, h.order_delivered_customer_date, h.order_estimated_delivery_date,
+       p.payment_type, p.payment_sequential, p.payment_installments, p.payment_value,
+       l.order_item_id, l.product_id, l.seller_ids, l.shipping_limit_date, l.price, l.freight_value
+FROM order_headers h JOIN lines l ON h.order_id = l.order_id JOIN order_payments p ON h.order_id = p.order_id"""
+
+_CATEGORY_KEY = "rtrim(regexp_replace({c}, '^' || chr(65279), ''), {ws})"
+
+TRANSLATE_CATEGORIES_SQL = f"""WITH names AS (
+  SELECT {_CATEGORY_KEY.format(c="product_category_name", ws=_WS)} AS k,
+         any_value({_CATEGORY_KEY.format(c="product_category_name_english", ws=_WS)}) AS en
+  FROM category_names GROUP BY 1
+)
+SELECT p.product_id, p.product_category_name, coalesce(n.en, p.product_category_name) AS category_en
+FROM products p LEFT JOIN names n ON {_CATEGORY_KEY.format(c="p.product_category_name", ws=_WS)} = n.k"""
+
+UNTRANSLATED_CATEGORIES_SQL = f"""SELECT product_category_name, CAST(count(*) AS BIGINT) AS products
+FROM products p
+WHERE product_category_name IS NOT NULL
+  AND {_CATEGORY_KEY.format(c="product_category_name", ws=_WS)} NOT IN (
+    SELECT {_CATEGORY_KEY.format(c="product_category_name", ws=_WS)} FROM category_names)
+GROUP BY product_category_name"""
+
+LOAD_CATEGORY_NAMES_SQL = f"""SELECT trim(regexp_replace(product_category_name, '^' || chr(65279), ''), {_WS}) AS product_category_name,
+       trim(regexp_replace(product_category_name_english, '^' || chr(65279), ''), {_WS}) AS product_category_name_english
+FROM category_names"""
+
+FANOUT_ROW_COUNTS_SQL = f"""WITH {CURATED_FACT_CTES}
+SELECT 'warehouse' AS sink, CAST(count(*) AS BIGINT) AS rows FROM fact
+UNION ALL
+SELECT 'parquet', CAST(count(*) AS BIGINT) FROM fact"""
+
+SCAN_ORDER_CSV_SQL = """SELECT * FROM order_extract
+WHERE NOT (coalesce(order_id, '') = '' AND coalesce(customer_id, '') = '' AND coalesce(order_status, '') = ''
+           AND coalesce(order_purchase_timestamp, '') = '' AND coalesce(order_approved_at, '') = ''
+           AND coalesce(order_delivered_carrier_date, '') = '' AND coalesce(order_delivered_customer_date, '') = ''
+           AND coalesce(order_estimated_delivery_date, '') = '' AND coalesce(payment_type, '') = ''
+           AND coalesce(payment_sequential, '') = '' AND coalesce(payment_installments, '') = ''
+           AND coalesce(payment_value, '') = '' AND coalesce(order_item_id, '') = ''
+           AND coalesce(product_id, '') = '' AND coalesce(seller_ids, '') = ''
+           AND coalesce(shipping_limit_date, '') = '' AND coalesce(price, '') = ''
+           AND coalesce(freight_value, '') = '')
+  AND coalesce(order_id, '') <> 'order_id'"""
+
+QUERIES: dict[str, str] = {
+    "curation_gate": CURATION_GATE_SQL,
+    "staging_high_water_mark": STAGING_HIGH_WATER_MARK_SQL,
+    "staging_rows_after_cursor": STAGING_ROWS_AFTER_CURSOR_SQL,
+    "curate_staging_increment": CURATED_FACT_SQL,
+    "curate_staging_stream": CURATED_FACT_SQL,
+    "backfill_staging_range": FACT_PER_ACK_SQL,
+    "curate_with_lookback": FACT_PER_ACK_SQL,
+    "curation_reconciliation": CURATION_RECONCILIATION_SQL,
+    "curate_in_five_minute_rounds": FIVE_MINUTE_ROUNDS_SQL,
+    "incomplete_row_causes": INCOMPLETE_ROW_CAUSES_SQL,
+    "fact_order_grain": FACT_ORDER_GRAIN_SQL,
+    "write_fact_fanout": FANOUT_ROW_COUNTS_SQL,
+    "collection_rate_per_minute": COLLECTION_RATE_PER_MINUTE_SQL,
+    "peak_collection_minute": PEAK_COLLECTION_MINUTE_SQL,
+    "dedupe_staging_replays": DEDUPE_STAGING_REPLAYS_SQL,
+    "newest_published_first": NEWEST_PUBLISHED_FIRST_SQL,
+    "serve_latest_order": SERVE_LATEST_ORDER_SQL,
+    "serve_orders_after_cursor": SERVE_ORDERS_AFTER_CURSOR_SQL,
+    "latest_record_per_order": LATEST_RECORD_PER_ORDER_SQL,
+    "order_log_replays": ORDER_LOG_REPLAYS_SQL,
+    "order_record_errors": RECORD_RULE_ERRORS_SQL,
+    "build_order_view": BUILD_ORDER_VIEW_SQL,
+    "scan_order_csv": SCAN_ORDER_CSV_SQL,
+    "seller_region_dimension": SELLER_REGION_DIMENSION_SQL,
+    "order_review_scores": ORDER_REVIEW_SCORES_SQL,
+    "order_regions": ORDER_REGIONS_SQL,
+    "order_kpis": ORDER_KPIS_SQL,
+    "delivery_by_region": DELIVERY_BY_REGION_SQL,
+    "reviews_by_region": REVIEWS_BY_REGION_SQL,
+    "delivery_vs_reviews": DELIVERY_VS_REVIEWS_SQL,
+    "macro_region_summary": MACRO_REGION_SUMMARY_SQL,
+    "classify_regions": CLASSIFY_REGIONS_SQL,
+    "regional_dashboard": REGIONAL_DASHBOARD_SQL,
+    "region_rankings": REGION_RANKINGS_SQL,
+    "review_score_distribution_by_region": REVIEW_SCORE_DISTRIBUTION_SQL,
+    "negative_delivery_orders": NEGATIVE_DELIVERY_ORDERS_SQL,
+    "translate_categories": TRANSLATE_CATEGORIES_SQL,
+    "untranslated_categories": UNTRANSLATED_CATEGORIES_SQL,
+    "load_category_names": LOAD_CATEGORY_NAMES_SQL,
+}
