@@ -18,8 +18,9 @@ def read_order_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     Comma-delimited, double-quote quoting and escaping, UTF-8, header line
     skipped.  ``multi_line`` allows quoted fields holding line breaks; leave it
     off otherwise, since it stops Spark from splitting a file across tasks.
-    ``line_no`` numbers the data lines in file order starting at 2 (line 1 is
-    the header); Spark's reader skips blank lines before numbering.
+    Empty fields read as ``''``.  ``line_no`` numbers the data lines in file
+    order starting at 2 (line 1 is the header); Spark's reader skips blank
+    lines before numbering.
     """
     df = (
         spark.read.schema(_TEXT_EXTRACT)
@@ -28,11 +29,11 @@ def read_order_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("encoding", "UTF-8")
-        .option("nullValue", None)
-        .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    # A CSV field is text: an empty field is '' (Spark's reader would give NULL).
+    df = df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in EXTRACT_FIELDS])
     numbered = df.withColumn("_file", F.input_file_name()).withColumn("_pos", F.monotonically_increasing_id())
     return numbered_in_file_order(spark, numbered).select("line_no", *EXTRACT_FIELDS)
 
