@@ -11,9 +11,10 @@ the batch's own partition, so a retry never stores a row twice.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.operators.curate import curate, is_complete, prepare_fact_columns
@@ -74,29 +75,36 @@ class IncrementalCuration:
     def run(self, staging: DataFrame, until=None, after=None, skip_existing_acks: bool = False, lookback=None) -> dict:
         """Curate one increment; returns a summary (batch id, bounds, cursor, rows, written).
 
-        Nothing is written, not even state, when the increment holds no rows.
+        The slice of staging is read once: the job that materialises the
+        curated batch also observes the slice's greatest load time and row
+        count (Spark's ``Observation``), so the new cursor needs no second
+        scan.  The intent is recorded before the sinks are written and the
+        commit after; nothing is written to the sinks or the log when the
+        slice is empty.
         """
         pending = self.log.pending()
         batch = pending if pending is not None else self.next_batch(until, after)
         low = batch.after - lookback if lookback is not None else batch.after
-        raw = rows_between(staging, LOAD_TIME, low, batch.until)
-        next_cursor = raw.agg(F.max(LOAD_TIME)).first()[0]
-        summary = {"batch_id": batch.batch_id, "after": batch.after, "until": batch.until}
-        if next_cursor is None:
-            if pending is not None:
-                self.log.commit(Batch(batch.batch_id, batch.after, batch.until, batch.after, 0))
-            return {**summary, "cursor": batch.after, "rows": 0, "written": False}
-        next_cursor = max(next_cursor, batch.after)
-        if pending is None:
-            self.log.record_intent(batch)
+        seen = Observation(f"increment-{uuid.uuid4().hex}")
+        raw = rows_between(staging, LOAD_TIME, low, batch.until).observe(
+            seen, F.max(LOAD_TIME).alias("cursor"), F.count(F.lit(1)).alias("rows")
+        )
         candidates = raw
         if skip_existing_acks:
             stored_fact = self.stored_fact_or_none()
             if stored_fact is not None:
                 candidates = anti_join_keys(candidates, stored_fact, ["ack_id"], null_safe=False)
             candidates = first_per_key(candidates, ["ack_id"], [F.col("id")])
-        fact = curate(candidates)
-        stored = materialise(self.spark, fact, f"{self.root}/batches/batch_id={batch.batch_id}")
+        stored = materialise(self.spark, curate(candidates), f"{self.root}/batches/batch_id={batch.batch_id}")
+        metrics = seen.get
+        summary = {"batch_id": batch.batch_id, "after": batch.after, "until": batch.until}
+        if not metrics.get("rows"):
+            if pending is not None:
+                self.log.commit(Batch(batch.batch_id, batch.after, batch.until, batch.after, 0))
+            return {**summary, "cursor": batch.after, "rows": 0, "written": False}
+        next_cursor = max(metrics["cursor"], batch.after)
+        if pending is None:
+            self.log.record_intent(batch)
         write_fanout(stored, self.sinks, batch.batch_id)
         rows = stored.count()
         self.log.commit(Batch(batch.batch_id, batch.after, batch.until, next_cursor, rows))
@@ -195,10 +203,11 @@ def curate_in_five_minute_rounds(spark: SparkSession, data_dir: str, work_dir: s
 
     All rounds are computed in one distributed pass over staging: each row is
     assigned its round and curated up to the completeness check, and that
-    prepared batch is materialised once.  The complete rows go to both sinks
-    with one partition per round (a retry of any round replaces only that
-    round), and then one commit record per round is appended to the batch
-    log.  Output per round: window_end, staging_rows, fact_rows, cursor.
+    prepared batch is materialised once.  The complete rows go to both sinks,
+    partitioned by load day with the round id (``batch_id``) as a column; a
+    rerun overwrites exactly the days it covers.  Then one commit record per
+    round is appended to the batch log.  Output per round: window_end,
+    staging_rows, fact_rows, cursor.
     """
     root = work_dir or new_run_dir(spark, "five-minute-rounds")
     staging = _staging(spark, data_dir).where(F.col(LOAD_TIME).isNotNull())
@@ -212,11 +221,16 @@ def curate_in_five_minute_rounds(spark: SparkSession, data_dir: str, work_dir: s
     )
     stored = materialise(spark, flagged, f"{root}/batches/all")
     fact = stored.where(F.col("_complete")).drop("_complete", "window_end")
+    # Sinks are partitioned by load day, with the round kept as a column:
+    # five-minute partitions would mean hundreds of tiny folders per day.
+    # Rebalance clusters rows by day so each day lands in few files, while
+    # adaptive execution still splits a day too large for one task.
+    by_day = fact.withColumn("load_date", F.to_date(F.col(LOAD_TIME))).hint("rebalance", "load_date")
     for sink in fact_sinks(root):
         (
-            fact.write.option("partitionOverwriteMode", "dynamic")
+            by_day.write.option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")
-            .partitionBy("batch_id")
+            .partitionBy("load_date")
             .format(sink.fmt)
             .save(sink.path)
         )

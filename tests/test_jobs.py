@@ -91,7 +91,9 @@ def test_five_minute_rounds_add_up_to_one_curation(spark, small, work_dir):
     staging = read_table(spark, small, "order_staging")
     assert (total[0], total[1]) == (curate(staging).count(), staging.count())
     for sink in fact_sinks(work_dir):
-        assert sink.read(spark).count() == total[0]
+        stored = sink.read(spark)
+        assert stored.count() == total[0]
+        assert stored.select("batch_id").distinct().count() == rounds.where("fact_rows > 0").count()
 
 
 def test_extract_load_rerun_adds_nothing_and_lines_add_up(spark, small, work_dir):
