@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.operators.collect import decode_envelopes, redelivered_records, rows_to_add, staging_rows
+from ordertide.operators.collect import stored_keys_that_can_collide
 from ordertide.operators.collect import message_rejects as rejects_of
 from ordertide.operators.dedupe import anti_join_keys, first_per_key
 from ordertide.operators.ranking import global_positions
@@ -77,7 +78,7 @@ def collect_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     decoded = decode_envelopes(read_table(spark, data_dir, "order_messages"))
     keys = decoded.where(F.col("reason").isNull()).select(*RECORD_KEY).dropDuplicates(RECORD_KEY)
-    new_keys = anti_join_keys(keys, read_table(spark, data_dir, "order_staging"), RECORD_KEY)
+    new_keys = anti_join_keys(keys, stored_keys_that_can_collide(keys, read_table(spark, data_dir, "order_staging")), RECORD_KEY)
     flags = decoded.select(
         F.lit(1).alias("f"), F.col("reason").isNotNull().cast("int").alias("x"), F.lit(0).alias("a")
     ).unionByName(new_keys.select(F.lit(0).alias("f"), F.lit(0).alias("x"), F.lit(1).alias("a")))

@@ -11,10 +11,9 @@ the batch's own partition, so a retry never stores a row twice.
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.operators.curate import curate, is_complete, prepare_fact_columns
@@ -75,34 +74,38 @@ class IncrementalCuration:
     def run(self, staging: DataFrame, until=None, after=None, skip_existing_acks: bool = False, lookback=None) -> dict:
         """Curate one increment; returns a summary (batch id, bounds, cursor, rows, written).
 
-        The slice of staging is read once: the job that materialises the
-        curated batch also observes the slice's greatest load time and row
-        count (Spark's ``Observation``), so the new cursor needs no second
-        scan.  The intent is recorded before the sinks are written and the
-        commit after; nothing is written to the sinks or the log when the
-        slice is empty.
+        The slice of staging is read once: it is curated up to the
+        completeness check and materialised with a completeness flag, and both
+        the new cursor (greatest raw load time) and the fact rows come from
+        that copy.  With ``skip_existing_acks`` (look-back runs) the slice is
+        first reduced to one row per new ack id.  The intent is recorded
+        before the sinks are written and the commit after; nothing is written
+        to the sinks or the log when the slice is empty.
         """
         pending = self.log.pending()
         batch = pending if pending is not None else self.next_batch(until, after)
         low = batch.after - lookback if lookback is not None else batch.after
-        seen = Observation(f"increment-{uuid.uuid4().hex}")
-        raw = rows_between(staging, LOAD_TIME, low, batch.until).observe(
-            seen, F.max(LOAD_TIME).alias("cursor"), F.count(F.lit(1)).alias("rows")
-        )
-        candidates = raw
+        raw = rows_between(staging, LOAD_TIME, low, batch.until)
         if skip_existing_acks:
+            stats = raw.agg(F.max(LOAD_TIME).alias("cursor"), F.count(F.lit(1)).alias("rows")).first()
+            candidates = raw
             stored_fact = self.stored_fact_or_none()
             if stored_fact is not None:
                 candidates = anti_join_keys(candidates, stored_fact, ["ack_id"], null_safe=False)
             candidates = first_per_key(candidates, ["ack_id"], [F.col("id")])
-        stored = materialise(self.spark, curate(candidates), f"{self.root}/batches/batch_id={batch.batch_id}")
-        metrics = seen.get
+            stored = materialise(self.spark, curate(candidates), f"{self.root}/batches/batch_id={batch.batch_id}")
+        else:
+            prepared = prepare_fact_columns(raw)
+            flagged = prepared.withColumn("_complete", is_complete(prepared))
+            copy = materialise(self.spark, flagged, f"{self.root}/batches/batch_id={batch.batch_id}")
+            stats = copy.agg(F.max(LOAD_TIME).alias("cursor"), F.count(F.lit(1)).alias("rows")).first()
+            stored = copy.where(F.col("_complete")).drop("_complete")
         summary = {"batch_id": batch.batch_id, "after": batch.after, "until": batch.until}
-        if not metrics.get("rows"):
+        if not stats["rows"]:
             if pending is not None:
                 self.log.commit(Batch(batch.batch_id, batch.after, batch.until, batch.after, 0))
             return {**summary, "cursor": batch.after, "rows": 0, "written": False}
-        next_cursor = max(metrics["cursor"], batch.after)
+        next_cursor = max(stats["cursor"], batch.after)
         if pending is None:
             self.log.record_intent(batch)
         write_fanout(stored, self.sinks, batch.batch_id)

@@ -388,6 +388,55 @@ WHERE NOT (coalesce(order_id, '') = '' AND coalesce(customer_id, '') = '' AND co
            AND coalesce(freight_value, '') = '')
   AND coalesce(order_id, '') <> 'order_id'"""
 
+_TIME_RE = r"'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?'"
+_INT_RE = r"'[+-]?[0-9]+'"
+_AMOUNT_RE = r"'[+-]?[0-9]{1,8}(\.[0-9]{1,2})?'"
+
+
+def _time_fails(c: str) -> str:
+    t = f"trim({c}, {_WS})"
+    return f"(NOT regexp_full_match({t}, {_TIME_RE}) OR TRY_CAST({t} AS TIMESTAMP) IS NULL)"
+
+
+def _not_blank(c: str) -> str:
+    return f"trim(coalesce({c}, ''), {_WS}) <> ''"
+
+
+def _array_literal_re() -> str:
+    from ordertide.functions.lists import ARRAY_LITERAL_PATTERN
+
+    return "'" + ARRAY_LITERAL_PATTERN.replace("'", "''") + "'"
+
+
+EXTRACT_REJECTS_SQL = f"""WITH lines AS ({SCAN_ORDER_CSV_SQL}),
+checked AS (
+  SELECT line_no, CASE
+    WHEN coalesce(order_id, '') = '' OR length(order_id) > 32 THEN 'order_id'
+    WHEN coalesce(customer_id, '') = '' OR length(customer_id) > 32 THEN 'customer_id'
+    WHEN NOT {_not_blank("order_status")} THEN 'order_status'
+    WHEN NOT {_not_blank("order_purchase_timestamp")} OR {_time_fails("order_purchase_timestamp")} THEN 'order_purchase_timestamp'
+    WHEN """ + "\n      OR ".join(
+    f"({_not_blank(c)} AND {_time_fails(c)})"
+    for c in [
+        "order_approved_at",
+        "order_delivered_carrier_date",
+        "order_delivered_customer_date",
+        "order_estimated_delivery_date",
+        "shipping_limit_date",
+    ]
+) + f""" THEN 'time'
+    WHEN NOT regexp_full_match(coalesce(payment_sequential, ''), {_INT_RE}) OR TRY_CAST(payment_sequential AS INTEGER) IS NULL THEN 'payment_sequential'
+    WHEN NOT regexp_full_match(coalesce(payment_installments, ''), {_INT_RE}) OR TRY_CAST(payment_installments AS INTEGER) IS NULL THEN 'payment_installments'
+    WHEN NOT regexp_full_match(coalesce(order_item_id, ''), {_INT_RE}) OR TRY_CAST(order_item_id AS INTEGER) IS NULL THEN 'order_item_id'
+    WHEN NOT regexp_full_match(coalesce(payment_value, ''), {_AMOUNT_RE}) THEN 'payment_value'
+    WHEN NOT regexp_full_match(coalesce(price, ''), {_AMOUNT_RE}) THEN 'price'
+    WHEN NOT regexp_full_match(coalesce(freight_value, ''), {_AMOUNT_RE}) THEN 'freight_value'
+    WHEN NOT regexp_full_match(coalesce(product_id, ''), {_array_literal_re()}) THEN 'product_id'
+  END AS reason
+  FROM lines
+)
+SELECT line_no, reason FROM checked WHERE reason IS NOT NULL"""
+
 QUERIES: dict[str, str] = {
     "curation_gate": CURATION_GATE_SQL,
     "staging_high_water_mark": STAGING_HIGH_WATER_MARK_SQL,
@@ -412,6 +461,7 @@ QUERIES: dict[str, str] = {
     "order_record_errors": RECORD_RULE_ERRORS_SQL,
     "build_order_view": BUILD_ORDER_VIEW_SQL,
     "scan_order_csv": SCAN_ORDER_CSV_SQL,
+    "extract_rejects": EXTRACT_REJECTS_SQL,
     "seller_region_dimension": SELLER_REGION_DIMENSION_SQL,
     "order_review_scores": ORDER_REVIEW_SCORES_SQL,
     "order_regions": ORDER_REGIONS_SQL,
