@@ -63,3 +63,26 @@ def format_time(c: Column, millis: bool = False) -> Column:
 def parse_time_text(c: Column) -> Column:
     """Text written by :func:`format_time` (or ISO-8601 with ``T``) back to ``timestamp_ntz``."""
     return c.try_cast("timestamp_ntz")
+
+
+def convert_time_columns(df, cols: list[str], to: str):
+    """Convert time columns in one projection.
+
+    ``to`` is one of ``epoch_seconds``, ``epoch_millis``, ``text``,
+    ``text_millis`` (from ``timestamp_ntz``), or ``timestamp`` (from epoch
+    seconds or text back to ``timestamp_ntz``).
+    """
+    conversions = {
+        "epoch_seconds": to_epoch_seconds,
+        "epoch_millis": to_epoch_millis,
+        "text": format_time,
+        "text_millis": lambda c: format_time(c, millis=True),
+    }
+
+    def back(c: Column) -> Column:
+        return F.when(c.cast("string").rlike(r"^-?[0-9]+$"), from_epoch_seconds(c.cast("bigint"))).otherwise(
+            parse_time_text(c.cast("string"))
+        )
+
+    fn = back if to == "timestamp" else conversions[to]
+    return df.withColumns({c: fn(F.col(c)) for c in cols})

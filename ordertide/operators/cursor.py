@@ -32,10 +32,23 @@ def rows_after_cursor(df: DataFrame, column: str, cursor) -> DataFrame:
     return df.where(F.col(column) > ts_literal(cursor, dict(df.dtypes)[column]))
 
 
+# Date partition column written beside a load-time column, for partition pruning.
+LOAD_DATE = "load_date"
+
+
 def rows_between(df: DataFrame, column: str, after, until) -> DataFrame:
-    """Rows with ``after < column <= until`` (the upper bound fixed by the caller)."""
+    """Rows with ``after < column <= until`` (the upper bound fixed by the caller).
+
+    When the table is partitioned by ``load_date`` (the date of ``column``),
+    the same bounds are applied to that column too, so only the partitions
+    of the range are read.
+    """
     t = dict(df.dtypes)[column]
-    return df.where((F.col(column) > ts_literal(after, t)) & (F.col(column) <= ts_literal(until, t)))
+    cond = (F.col(column) > ts_literal(after, t)) & (F.col(column) <= ts_literal(until, t))
+    if LOAD_DATE in df.columns and t == "timestamp_ntz":
+        low, high = ts_literal(after, t), ts_literal(until, t)
+        cond = cond & (F.col(LOAD_DATE) >= F.to_date(low)) & (F.col(LOAD_DATE) <= F.to_date(high))
+    return df.where(cond)
 
 
 def gate(df: DataFrame, column: str, cursor) -> DataFrame:

@@ -161,6 +161,16 @@ def macro_region_summary(basis: DataFrame) -> DataFrame:
     )
 
 
+def rank_regions(measures: DataFrame, metric: str, k: int, ascending: bool = True) -> DataFrame:
+    """``rank`` 1..k of regions by ``metric`` over the per-region table; ties go to the smaller region."""
+    order = F.col(metric).asc() if ascending else F.col(metric).desc()
+    w = Window.partitionBy(F.lit(metric)).orderBy(order, F.col("region").asc())
+    ranked = measures.where(F.col(metric).isNotNull()).select(
+        F.row_number().over(w).cast("int").alias("rank"), "region", F.col(metric).alias("value")
+    )
+    return ranked.where(F.col("rank") <= k)
+
+
 def region_rankings(basis: DataFrame, k: int = 3) -> DataFrame:
     """Three fastest, three best reviewed, the slowest and the worst reviewed regions.
 
@@ -174,16 +184,10 @@ def region_rankings(basis: DataFrame, k: int = 3) -> DataFrame:
         ("slowest", "mean_days", False, 1),
         ("worst_reviewed", "mean_score", True, 1),
     ]
-    parts = []
-    for name, metric, ascending, limit in lists:
-        order = F.col(metric).asc() if ascending else F.col(metric).desc()
-        w = Window.partitionBy(F.lit(name)).orderBy(order, F.col("region").asc())
-        ranked = (
-            m.where(F.col(metric).isNotNull())
-            .select(F.lit(name).alias("list"), F.row_number().over(w).cast("int").alias("rank"), "region", F.col(metric).alias("value"))
-            .where(F.col("rank") <= limit)
-        )
-        parts.append(ranked)
+    parts = [
+        rank_regions(m, metric, limit, ascending).select(F.lit(name).alias("list"), "rank", "region", "value")
+        for name, metric, ascending, limit in lists
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -48,7 +48,10 @@ def run_collection(
     added_path = f"{root}/added"
     added.write.mode("overwrite").parquet(added_path)
     stored = spark.read.parquet(added_path)
-    stored.write.mode("append").parquet(f"{root}/staging")
+    # Staging is partitioned by load day, so cursor reads prune to their range.
+    stored.withColumn("load_date", F.to_date("timestamp")).write.mode("append").partitionBy("load_date").parquet(
+        f"{root}/staging"
+    )
     counts = decoded.agg(F.count("*").alias("fetched"), F.count_if(F.col("reason").isNotNull()).alias("failed")).first()
     return {"fetched": counts.fetched, "failed": counts.failed, "added": stored.count(), "rows": stored}
 

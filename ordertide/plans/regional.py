@@ -13,6 +13,7 @@ from ordertide.operators import reports as ops
 from ordertide.operators.curate import curate
 from ordertide.operators.regions import order_region_basis, order_review_scores, seller_region_dimension
 from ordertide.sources.tables import read_table
+from ordertide.workspace import new_run_dir
 
 
 def curated_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +81,13 @@ def classify_regions(
     return ops.classify_regions(region_basis(spark, data_dir), min_score, max_days)
 
 
+def rank_regions(
+    spark: SparkSession, data_dir: str, metric: str = "mean_days", k: int = 3, ascending: bool = True
+) -> DataFrame:
+    """The top ``k`` regions by one regional measure (ties go to the smaller region code)."""
+    return ops.rank_regions(ops.region_measures(region_basis(spark, data_dir)), metric, k, ascending)
+
+
 def region_rankings(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Fastest, best reviewed, slowest and worst reviewed regions."""
     return ops.region_rankings(region_basis(spark, data_dir), k)
@@ -92,12 +100,14 @@ def regional_dashboard(
     min_score: float = ops.DEFAULT_MIN_SCORE,
     max_days: float | None = None,
 ) -> DataFrame:
-    """The per-region dashboard table; written to ``output_path`` when given, and returned."""
+    """The per-region dashboard table, written where the dashboard reads it and returned from there.
+
+    ``output_path`` defaults to a fresh folder under the shared checkpoint folder.
+    """
     table = ops.regional_dashboard(region_basis(spark, data_dir), seller_regions(spark, data_dir), min_score, max_days)
-    if output_path is None:
-        return table
-    table.write.mode("overwrite").parquet(output_path)
-    return spark.read.parquet(output_path)
+    path = output_path or f"{new_run_dir(spark, 'dashboard')}/regional_dashboard"
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def review_score_distribution_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,14 +111,19 @@ def start_curate_staging(
     return _trigger(writer, processing_time).start()
 
 
-def drop_redelivered(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Messages with redeliveries (same ``message_id``) dropped within ``delay`` of publish time.
+def dedupe_stream(stream: DataFrame, keys: list[str], time_col: str, delay: str) -> DataFrame:
+    """Drop rows repeating ``keys`` within ``delay`` of event time ``time_col`` (a ``timestamp``).
 
-    Duplicate state is kept only until the watermark on ``publish_time``
-    passes, so it stays bounded.
+    The de-duplication state is bounded by the watermark: a key is forgotten
+    once the watermark passes its first row's time plus the delay.
     """
+    return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(keys)
+
+
+def drop_redelivered(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """Messages with redeliveries (same ``message_id``) dropped within ``delay`` of publish time."""
     flat = messages.select("ack_id", "message.*", "delivery_attempt")
-    return flat.withWatermark("publish_time", delay).dropDuplicatesWithinWatermark(["message_id"])
+    return dedupe_stream(flat, ["message_id"], "publish_time", delay)
 
 
 def _run(query: StreamingQuery) -> None:

@@ -213,3 +213,27 @@ def test_record_rules(spark):
 @pytest.mark.parametrize("text,expected", [("{a, b}", ["a", "b"]), ("{d,,}", ["d", "", ""])])
 def test_brace_list_examples(spark, text, expected):
     assert values(one_column(spark, [text]), parse_brace_list(F.col("v"))) == [expected]
+
+
+def test_time_conversions_round_trip(spark):
+    from ordertide.functions.timestamps import convert_time_columns
+
+    t = dt.datetime(2025, 3, 3, 2, 27, 25)
+    df = spark.createDataFrame([(t,)], "t timestamp_ntz")
+    assert convert_time_columns(df, ["t"], "epoch_seconds").first().t == 1740968845
+    assert convert_time_columns(df, ["t"], "text").first().t == "2025-03-03 02:27:25"
+    assert convert_time_columns(df, ["t"], "text_millis").first().t == "2025-03-03 02:27:25.000"
+    back = convert_time_columns(convert_time_columns(df, ["t"], "epoch_seconds"), ["t"], "timestamp")
+    assert back.first().t == t
+    assert convert_time_columns(convert_time_columns(df, ["t"], "text"), ["t"], "timestamp").first().t == t
+
+
+def test_insert_if_absent_adds_each_key_once(spark, work_dir):
+    from ordertide.sinks.facts import insert_if_absent
+
+    target = f"{work_dir}/target"
+    batch = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), ("b", None)], "k string, v int")
+    assert insert_if_absent(spark, batch, target, ["k", "v"]).count() == 2
+    again = spark.createDataFrame([("a", 1), ("b", None), ("c", 3)], "k string, v int")
+    assert [r.k for r in insert_if_absent(spark, again, target, ["k", "v"]).collect()] == ["c"]
+    assert spark.read.parquet(target).count() == 3

@@ -112,7 +112,7 @@ def test_collection_replay_adds_nothing(spark, small, work_dir):
     counts = collection.collect_batch_counts(spark, small).first()
     assert added.count() == counts.added and counts.fetched >= counts.failed + counts.added
     messages = read_table(spark, small, "order_messages")
-    replay = collection.run_collection(spark, messages, spark.read.parquet(f"{work_dir}/staging").unionByName(
+    replay = collection.run_collection(spark, messages, spark.read.parquet(f"{work_dir}/staging").select(*added.columns).unionByName(
         read_table(spark, small, "order_staging").select(*added.columns)), dt.datetime(2025, 3, 20), f"{work_dir}/replay")
     assert replay["added"] == 0
 
