@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 def fact_order_grain(fact: DataFrame) -> DataFrame:
     """One row per order: payments, exact payment total over distinct payments, greatest measures.
 
-    The fact is partitioned by ``order_id`` once; the distinct (payment,
-    value) level and the order level are both aggregated on that
-    partitioning.  Amounts are summed as decimals (they hold two decimals)
-    so the total is exact, then returned as double.
+    Two aggregation levels, each combined partially before its shuffle: the
+    distinct (order, payment, value) level, then the order level.  Amounts
+    are summed as decimals (they hold two decimals) so the total is exact,
+    then returned as double.
     """
     slim = fact.select(
         "order_id",
@@ -24,7 +24,7 @@ def fact_order_grain(fact: DataFrame) -> DataFrame:
         F.col("payment_value").cast("decimal(20,2)").alias("payment_value"),
         "price",
         "freight_value",
-    ).repartition("order_id")
+    )
     per_payment = slim.groupBy("order_id", "payment_sequential", "payment_value").agg(
         F.min("customer_id").alias("customer_id"),
         F.min("order_purchase_timestamp").alias("order_purchase_timestamp"),

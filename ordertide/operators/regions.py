@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.lists import json_text_to_array
 from ordertide.functions.text import normalise_code
-from ordertide.operators.joins import lookup_join
+from ordertide.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
 
 
 def seller_region_dimension(sellers: DataFrame, states: DataFrame) -> DataFrame:
@@ -58,22 +58,21 @@ def order_review_scores(reviews: DataFrame) -> DataFrame:
     """One row per reviewed order: ``reviews`` distinct review rows, ``score`` their mean.
 
     Identical review rows count once.  Only the order id, score and a row
-    digest cross the shuffle; both aggregation levels run on the same
-    ``order_id`` partitioning.
+    digest cross the shuffles.  Both levels aggregate partially before
+    shuffling, and the first is keyed by (order, row digest), so even an
+    order with a huge number of reviews is spread over many tasks.
     """
     slim = reviews.select("order_id", "review_score", review_row_hash(reviews).alias("_row"))
-    distinct_rows = (
-        slim.repartition("order_id")
-        .groupBy("order_id", "_row")
-        .agg(F.first("review_score").alias("review_score"))
-    )
+    distinct_rows = slim.groupBy("order_id", "_row").agg(F.first("review_score").alias("review_score"))
     return distinct_rows.groupBy("order_id").agg(
         F.count("*").alias("reviews"),
         (F.sum("review_score") / F.count("*")).alias("score"),
     )
 
 
-def order_regions_basis_rows(fact: DataFrame, seller_dim: DataFrame, include_unmatched: bool) -> DataFrame:
+def order_regions_basis_rows(
+    fact: DataFrame, seller_dim: DataFrame, include_unmatched: bool, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Per order: ``hours`` and one row per distinct seller region.
 
     One aggregation on ``order_id`` (partially combined before the shuffle)
@@ -93,7 +92,7 @@ def order_regions_basis_rows(fact: DataFrame, seller_dim: DataFrame, include_unm
     )
     exploded = per_order.select("order_id", "hours", F.explode_outer(sellers).alias("seller_id"))
     dim = seller_dim.where(F.col("region").isNotNull()).select("seller_id", "region", "macro_region")
-    located = lookup_join(exploded, dim, "seller_id", how="left")
+    located = lookup_join(exploded, dim, "seller_id", how="left", max_broadcast_rows=max_broadcast_rows)
     region = F.when(F.col("region").isNotNull(), F.struct("region", "macro_region"))
     regrouped = located.groupBy("order_id").agg(
         F.max("hours").alias("hours"), F.collect_set(region).alias("_regions")
@@ -109,6 +108,7 @@ def order_region_basis(
     seller_dim: DataFrame,
     reviews: DataFrame | None = None,
     include_unmatched: bool = False,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """One row per (order_id, region): ``macro_region``, ``hours`` and ``score``.
 
@@ -116,7 +116,7 @@ def order_region_basis(
     With ``include_unmatched``, orders that have no seller region get one row
     with a NULL region.  Negative hours are kept here; reports filter them.
     """
-    basis = order_regions_basis_rows(fact, seller_dim, include_unmatched)
+    basis = order_regions_basis_rows(fact, seller_dim, include_unmatched, max_broadcast_rows)
     if reviews is not None:
         scores = order_review_scores(reviews).select("order_id", "score")
         basis = basis.join(scores, "order_id", "left")

@@ -262,3 +262,29 @@ def test_category_refresh_only_rewrites_on_change(spark, small, work_dir):
 def test_query_fact_runs_sql_over_the_stored_fact(spark, small, work_dir):
     out = catalog.query_fact(spark, small, "SELECT count(*) AS n FROM order_fact", fact_path=f"{work_dir}/f").first()
     assert out.n == curate(read_table(spark, small, "order_staging")).count()
+
+
+def test_salted_seller_join_matches_the_broadcast_join(spark, small):
+    from ordertide.operators.regions import order_region_basis, seller_region_dimension
+
+    fact = curate(read_table(spark, small, "order_staging"))
+    dim = seller_region_dimension(read_table(spark, small, "sellers"), read_table(spark, small, "states"))
+    reviews = read_table(spark, small, "order_reviews")
+    broadcast = order_region_basis(fact, dim, reviews, include_unmatched=True)
+    salted = order_region_basis(fact, dim, reviews, include_unmatched=True, max_broadcast_rows=0)
+    assert multiset(salted) == multiset(broadcast)
+
+
+def test_hot_seller_holding_a_third_of_lines(spark, small):
+    from ordertide.operators.joins import lookup_join
+
+    # Made-up rows: one seller carries a third of all lines.
+    lines = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("s"), (F.col("id") % 50).cast("string"))).alias("seller_id"),
+        F.col("id").alias("line"),
+    )
+    dim = spark.range(0, 50).select(F.concat(F.lit("s"), F.col("id").cast("string")).alias("seller_id"), F.lit("R").alias("region"))
+    dim = dim.unionByName(spark.createDataFrame([("hot", "H")], "seller_id string, region string"))
+    salted = lookup_join(lines, dim, "seller_id", max_broadcast_rows=0, salt_buckets=8)
+    assert salted.count() == 3000
+    assert salted.where("region = 'H'").count() == 1000
