@@ -234,3 +234,31 @@ def approx_median_delivery_by_region(basis: DataFrame, accuracy: int = 10000) ->
     """Per region, an approximate median of order delivery hours (rank error about n / accuracy)."""
     rows = counted(basis).where(F.col("region").isNotNull())
     return rows.groupBy("region").agg(F.percentile_approx("hours", 0.5, accuracy).cast("bigint").alias("median_hours"))
+
+
+def order_lateness(fact: DataFrame, staging: DataFrame) -> DataFrame:
+    """Per curated order: ``late`` when delivered after the estimated delivery date.
+
+    Delivery is the greatest delivered date of the order's fact rows; the
+    estimate (dropped by curation) is the greatest estimate among the order's
+    staging rows.  Orders without an estimate have NULL ``late``.  Both sides
+    are aggregated per order before the join.
+    """
+    delivered = fact.groupBy("order_id").agg(F.max("order_delivered_customer_date").alias("delivered"))
+    estimated = staging.groupBy("order_id").agg(F.max("order_estimated_delivery_date").alias("estimated"))
+    joined = delivered.join(estimated, "order_id", "left")
+    return joined.select("order_id", (F.col("delivered") > F.col("estimated")).alias("late"))
+
+
+def late_delivery_by_region(basis: DataFrame, lateness: DataFrame) -> DataFrame:
+    """Per region: counted orders with an estimate, late ones, their share, and mean scores late vs on time."""
+    rows = counted(basis).where(F.col("region").isNotNull()).join(lateness, "order_id").where(F.col("late").isNotNull())
+    late, on_time = F.col("late"), ~F.col("late")
+    score = F.col("score")
+    return rows.groupBy("region").agg(
+        F.count("*").alias("orders"),
+        F.count_if(late).alias("late_orders"),
+        (F.count_if(late) / F.count("*")).alias("late_share"),
+        (F.sum(F.when(late, score)) / F.count(F.when(late, score))).alias("mean_score_late"),
+        (F.sum(F.when(on_time, score)) / F.count(F.when(on_time, score))).alias("mean_score_on_time"),
+    )

@@ -437,6 +437,20 @@ checked AS (
 )
 SELECT line_no, reason FROM checked WHERE reason IS NOT NULL"""
 
+LATE_DELIVERY_BY_REGION_SQL = f"""WITH {REGION_BASIS_CTES},
+lateness AS (
+  SELECT d.order_id, d.delivered > e.estimated AS late
+  FROM (SELECT order_id, max(order_delivered_customer_date) AS delivered FROM fact GROUP BY order_id) d
+  LEFT JOIN (SELECT order_id, max(order_estimated_delivery_date) AS estimated FROM order_staging GROUP BY order_id) e
+    ON d.order_id = e.order_id
+),
+rows AS (SELECT c.*, l.late FROM counted c JOIN lateness l ON c.order_id = l.order_id WHERE l.late IS NOT NULL)
+SELECT region, CAST(count(*) AS BIGINT) AS orders, CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_orders,
+       count(*) FILTER (WHERE late) / count(*) AS late_share,
+       sum(score) FILTER (WHERE late) / count(score) FILTER (WHERE late) AS mean_score_late,
+       sum(score) FILTER (WHERE NOT late) / count(score) FILTER (WHERE NOT late) AS mean_score_on_time
+FROM rows GROUP BY region"""
+
 QUERIES: dict[str, str] = {
     "curation_gate": CURATION_GATE_SQL,
     "staging_high_water_mark": STAGING_HIGH_WATER_MARK_SQL,
@@ -475,6 +489,7 @@ QUERIES: dict[str, str] = {
     "region_rankings": REGION_RANKINGS_SQL,
     "review_score_distribution_by_region": REVIEW_SCORE_DISTRIBUTION_SQL,
     "negative_delivery_orders": NEGATIVE_DELIVERY_ORDERS_SQL,
+    "late_delivery_by_region": LATE_DELIVERY_BY_REGION_SQL,
     "translate_categories": TRANSLATE_CATEGORIES_SQL,
     "untranslated_categories": UNTRANSLATED_CATEGORIES_SQL,
     "load_category_names": LOAD_CATEGORY_NAMES_SQL,

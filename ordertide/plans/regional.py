@@ -128,3 +128,10 @@ def approx_distinct_orders_by_region(spark: SparkSession, data_dir: str) -> Data
 def approx_median_delivery_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median delivery hours per region."""
     return ops.approx_median_delivery_by_region(region_basis(spark, data_dir, with_reviews=False))
+
+
+def late_delivery_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of orders delivered after their estimate per region, and mean scores of late vs on-time orders."""
+    staging = read_table(spark, data_dir, "order_staging")
+    lateness = ops.order_lateness(curate(staging), staging.select("order_id", "order_estimated_delivery_date"))
+    return ops.late_delivery_by_region(region_basis(spark, data_dir), lateness)
