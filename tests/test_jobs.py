@@ -288,3 +288,22 @@ def test_hot_seller_holding_a_third_of_lines(spark, small):
     salted = lookup_join(lines, dim, "seller_id", max_broadcast_rows=0, salt_buckets=8)
     assert salted.count() == 3000
     assert salted.where("region = 'H'").count() == 1000
+
+
+def test_failure_after_both_sinks_before_commit_then_retry(spark, small, work_dir):
+    staging = read_table(spark, small, "order_staging")
+    job = IncrementalCuration(spark, work_dir)
+
+    def lost_commit(*args, **kwargs):
+        raise RuntimeError("commit lost")
+
+    job.log.commit = lost_commit
+    with pytest.raises(RuntimeError):
+        job.run(staging, until="2025-03-09 00:00:00")
+    retry = IncrementalCuration(spark, work_dir)
+    summary = retry.run(staging, until="2030-01-01 00:00:00")
+    assert summary["batch_id"] == 0 and summary["until"] == dt.datetime(2025, 3, 9)
+    expected = multiset(curate(staging.where(F.col("timestamp") <= "2025-03-09 00:00:00")))
+    assert multiset(retry.fact(0)) == expected and multiset(retry.fact(1)) == expected
+    retry.run(staging, until="2030-01-01 00:00:00")
+    assert multiset(retry.fact(1)) == multiset(curate(staging))
