@@ -38,49 +38,61 @@ class Batch:
 
 
 class BatchLog:
+    """Intents and commits under ``path``; only the latest of each is ever read back."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._known: dict[str, list[Batch]] = {}
-
-    def _read(self, kind: str) -> list[Batch]:
-        """Records of one kind; read from storage once, then kept up to date by this writer."""
-        if kind not in self._known:
-            self._known[kind] = self._load(kind)
-        return list(self._known[kind])
+        self._latest: dict[str, Batch | None] = {}
 
-    def _load(self, kind: str) -> list[Batch]:
-        target = f"{self.path}/{kind}"
+    def _frame(self, kind: str):
         try:
-            df = self.spark.read.schema(_SCHEMA).json(target)
+            return self.spark.read.schema(_SCHEMA).json(f"{self.path}/{kind}")
         except Exception as exc:  # an absent log has no records yet
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return []
+                return None
             raise
-        # The log holds one small record per batch.
-        rows = df.orderBy("batch_id").collect()
-        return [Batch(r.batch_id, r.after, r.until, r.cursor, r.rows) for r in rows]
+
+    @staticmethod
+    def _batch(row) -> Batch | None:
+        return None if row is None else Batch(row.batch_id, row.after, row.until, row.cursor, row.rows)
+
+    def _latest_of(self, kind: str, above: int | None = None) -> Batch | None:
+        """The record with the greatest batch id (a top-1 query, not a read of the whole log)."""
+        df = self._frame(kind)
+        if df is None:
+            return None
+        if above is not None:
+            df = df.where(F.col("batch_id") > above)
+        return self._batch(df.orderBy(F.col("batch_id").desc()).limit(1).first())
 
     def _append(self, kind: str, batches: list[Batch]) -> None:
         now = datetime.now()
         data = [(b.batch_id, b.after, b.until, b.cursor, b.rows, now) for b in batches]
         self.spark.createDataFrame(data, _SCHEMA).coalesce(1).write.mode("append").json(f"{self.path}/{kind}")
-        if kind in self._known:
-            self._known[kind] = sorted(self._known[kind] + list(batches), key=lambda b: b.batch_id)
+        newest = max(batches, key=lambda b: b.batch_id)
+        known = self._latest.get(kind)
+        if kind in self._latest and (known is None or newest.batch_id > known.batch_id):
+            self._latest[kind] = newest
 
     def commits(self) -> list[Batch]:
-        return self._read("commits")
+        """Every commit record, oldest first (for audits; runs only need the latest)."""
+        df = self._frame("commits")
+        return [] if df is None else [self._batch(r) for r in df.orderBy("batch_id").collect()]
 
     def last_commit(self) -> Batch | None:
-        done = self.commits()
-        return done[-1] if done else None
+        if "commits" not in self._latest:
+            self._latest["commits"] = self._latest_of("commits")
+        return self._latest["commits"]
 
     def pending(self) -> Batch | None:
         """The intent newer than the last commit, if a batch failed before committing."""
         last = self.last_commit()
         done = -1 if last is None else last.batch_id
-        open_intents = [b for b in self._read("intents") if b.batch_id > done]
-        return open_intents[-1] if open_intents else None
+        if "intents" not in self._latest:
+            self._latest["intents"] = self._latest_of("intents")
+        intent = self._latest["intents"]
+        return intent if intent is not None and intent.batch_id > done else None
 
     def record_intent(self, batch: Batch) -> None:
         self._append("intents", [batch])
@@ -91,7 +103,7 @@ class BatchLog:
             *[df[f.name].cast(f.dataType).alias(f.name) for f in _SCHEMA.fields if f.name != "recorded_at"]
         ).withColumn("recorded_at", F.localtimestamp())
         out.write.mode("append").json(f"{self.path}/commits")
-        self._known.pop("commits", None)
+        self._latest.pop("commits", None)
 
     def commit(self, batches: Batch | list[Batch]) -> None:
         self._append("commits", batches if isinstance(batches, list) else [batches])
