@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordertide.sources.tables import table_path
 
@@ -42,3 +43,23 @@ def read_messages(
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(source)
+
+
+def kafka_envelopes(records: DataFrame) -> DataFrame:
+    """Kafka records (``key``, ``value``, ``topic``, ``partition``, ``offset``, ``timestamp``) as envelopes.
+
+    The record value is the payload, so it is base64-encoded into
+    ``message.data`` and the rest of the collection path stays the same; the
+    topic, partition and offset form the ack id and the message id.
+    """
+    position = F.concat_ws(":", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+    return records.select(
+        position.alias("ack_id"),
+        F.struct(
+            F.base64(F.col("value")).alias("data"),
+            position.alias("message_id"),
+            F.col("timestamp").alias("publish_time"),
+            F.col("key").cast("string").alias("ordering_key"),
+        ).alias("message"),
+        F.lit(None).cast("int").alias("delivery_attempt"),
+    ).withColumn("message", F.col("message").withField("data", F.regexp_replace("message.data", r"[\r\n]", "")))

@@ -237,3 +237,17 @@ def test_insert_if_absent_adds_each_key_once(spark, work_dir):
     again = spark.createDataFrame([("a", 1), ("b", None), ("c", 3)], "k string, v int")
     assert [r.k for r in insert_if_absent(spark, again, target, ["k", "v"]).collect()] == ["c"]
     assert spark.read.parquet(target).count() == 3
+
+
+def test_kafka_records_become_decodable_envelopes(spark):
+    from ordertide.operators.collect import decode_envelopes
+    from ordertide.sources.streams import kafka_envelopes
+
+    # A made-up broker record holding one order payload.
+    payload = b'{"log_time": "2025-03-03T00:00:00", "order_id": "o1", "payment_sequential": 1, "order_item_id": 1}'
+    records = spark.createDataFrame(
+        [(b"k", payload, "orders", 0, 42, dt.datetime(2025, 3, 3, 0, 0, 1))],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    decoded = decode_envelopes(kafka_envelopes(records)).first()
+    assert decoded.reason is None and decoded.order_id == "o1" and decoded.ack_id == "orders:0:42"
