@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertide.operators.joins import lookup_join
+
 DEFAULT_MIN_SCORE = 4.2
 BENCHMARK = "benchmark"
 NEEDS_IMPROVEMENT = "needs improvement"
@@ -262,3 +264,26 @@ def late_delivery_by_region(basis: DataFrame, lateness: DataFrame) -> DataFrame:
         (F.sum(F.when(late, score)) / F.count(F.when(late, score))).alias("mean_score_late"),
         (F.sum(F.when(on_time, score)) / F.count(F.when(on_time, score))).alias("mean_score_on_time"),
     )
+
+
+def delivery_by_category(fact: DataFrame, translated_products: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per English product category: orders, mean delivery days, reviewed orders and mean score.
+
+    An order counts once per distinct category of its products; products
+    without a category fall under a NULL category.  As in the regional
+    reports, orders with negative delivery hours are left out.  One
+    aggregation on ``order_id`` gives the hours and the distinct product
+    lists; the category lookup and the per-order de-duplication reuse that
+    partitioning.
+    """
+    per_order = fact.groupBy("order_id").agg(
+        F.max("delivery_time").alias("hours"), F.collect_set("product_id").alias("_lists")
+    )
+    products = F.array_distinct(F.flatten("_lists"))
+    exploded = per_order.where(F.col("hours") >= 0).select(
+        "order_id", "hours", F.explode(products).alias("product_id")
+    ).where(F.col("product_id").isNotNull())
+    located = lookup_join(exploded, translated_products.select("product_id", "category_en"), "product_id", how="left")
+    once = located.groupBy("order_id", "category_en").agg(F.max("hours").alias("hours"))
+    rows = once.join(scores.select("order_id", "score"), "order_id", "left")
+    return rows.groupBy("category_en").agg(*_measures())

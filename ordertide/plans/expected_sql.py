@@ -451,6 +451,25 @@ SELECT region, CAST(count(*) AS BIGINT) AS orders, CAST(count(*) FILTER (WHERE l
        sum(score) FILTER (WHERE NOT late) / count(score) FILTER (WHERE NOT late) AS mean_score_on_time
 FROM rows GROUP BY region"""
 
+DELIVERY_BY_CATEGORY_SQL = f"""WITH {CURATED_FACT_CTES}, {ORDER_SCORES_CTE},
+translated AS ({TRANSLATE_CATEGORIES_SQL}),
+order_hours AS (SELECT order_id, max(delivery_time) AS hours FROM fact GROUP BY order_id),
+order_products AS (SELECT DISTINCT order_id, unnest(product_id) AS product_id FROM fact),
+categories AS (
+  SELECT DISTINCT op.order_id, t.category_en
+  FROM order_products op LEFT JOIN translated t ON op.product_id = t.product_id
+  WHERE op.product_id IS NOT NULL
+),
+rows AS (
+  SELECT c.category_en, h.hours, s.score
+  FROM categories c JOIN order_hours h ON c.order_id = h.order_id
+  LEFT JOIN order_scores s ON c.order_id = s.order_id
+  WHERE h.hours >= 0
+)
+SELECT category_en, CAST(count(*) AS BIGINT) AS orders, CAST(sum(hours) AS DOUBLE) / count(*) / 24 AS mean_days,
+       CAST(count(score) AS BIGINT) AS reviewed_orders, sum(score) / count(score) AS mean_score
+FROM rows GROUP BY category_en"""
+
 QUERIES: dict[str, str] = {
     "curation_gate": CURATION_GATE_SQL,
     "staging_high_water_mark": STAGING_HIGH_WATER_MARK_SQL,
@@ -490,6 +509,7 @@ QUERIES: dict[str, str] = {
     "review_score_distribution_by_region": REVIEW_SCORE_DISTRIBUTION_SQL,
     "negative_delivery_orders": NEGATIVE_DELIVERY_ORDERS_SQL,
     "late_delivery_by_region": LATE_DELIVERY_BY_REGION_SQL,
+    "delivery_by_category": DELIVERY_BY_CATEGORY_SQL,
     "translate_categories": TRANSLATE_CATEGORIES_SQL,
     "untranslated_categories": UNTRANSLATED_CATEGORIES_SQL,
     "load_category_names": LOAD_CATEGORY_NAMES_SQL,

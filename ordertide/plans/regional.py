@@ -135,3 +135,12 @@ def late_delivery_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = read_table(spark, data_dir, "order_staging")
     lateness = ops.order_lateness(curate(staging), staging.select("order_id", "order_estimated_delivery_date"))
     return ops.late_delivery_by_region(region_basis(spark, data_dir), lateness)
+
+
+def delivery_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, mean delivery days and mean review score per English product category."""
+    from ordertide.operators.categories import translate_categories
+
+    translated = translate_categories(read_table(spark, data_dir, "products"), read_table(spark, data_dir, "category_names"))
+    scores = order_review_scores(read_table(spark, data_dir, "order_reviews"))
+    return ops.delivery_by_category(curated_fact(spark, data_dir), translated, scores)
