@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertide.functions.lists import json_text_to_array
 from ordertide.operators.joins import lookup_join
 
 DEFAULT_MIN_SCORE = 4.2
@@ -287,3 +288,31 @@ def delivery_by_category(fact: DataFrame, translated_products: DataFrame, scores
     once = located.groupBy("order_id", "category_en").agg(F.max("hours").alias("hours"))
     rows = once.join(scores.select("order_id", "score"), "order_id", "left")
     return rows.groupBy("category_en").agg(*_measures())
+
+
+def seller_delivery_delays(fact: DataFrame, lateness: DataFrame) -> DataFrame:
+    """Per seller: orders with an estimate, late orders, their share and mean delivery days.
+
+    An order counts once per distinct seller in its lists.  The per-order
+    reduction happens before the explode, and the final aggregation by
+    seller is combined partially in every task, so a seller holding a third
+    of all orders costs one partial row per task.  Negative delivery hours
+    are left out, as in the regional reports.
+    """
+    per_order = fact.groupBy("order_id").agg(
+        F.max("delivery_time").alias("hours"), F.collect_set("seller_ids").alias("_lists")
+    )
+    sellers = F.array_distinct(F.flatten(F.transform("_lists", lambda t: F.coalesce(json_text_to_array(t), F.array().cast("array<string>")))))
+    pairs = (
+        per_order.where(F.col("hours") >= 0)
+        .select("order_id", "hours", F.explode(sellers).alias("seller_id"))
+        .where(F.col("seller_id").isNotNull())
+        .join(lateness.where(F.col("late").isNotNull()), "order_id")
+    )
+    late = F.col("late")
+    return pairs.groupBy("seller_id").agg(
+        F.count("*").alias("orders"),
+        F.count_if(late).alias("late_orders"),
+        (F.count_if(late) / F.count("*")).alias("late_share"),
+        (F.sum("hours") / F.count("*") / F.lit(24)).alias("mean_days"),
+    )

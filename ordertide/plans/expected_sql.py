@@ -470,6 +470,26 @@ SELECT category_en, CAST(count(*) AS BIGINT) AS orders, CAST(sum(hours) AS DOUBL
        CAST(count(score) AS BIGINT) AS reviewed_orders, sum(score) / count(score) AS mean_score
 FROM rows GROUP BY category_en"""
 
+SELLER_DELIVERY_DELAYS_SQL = f"""WITH {CURATED_FACT_CTES},
+order_hours AS (SELECT order_id, max(delivery_time) AS hours FROM fact GROUP BY order_id),
+order_sellers AS (
+  SELECT DISTINCT order_id, unnest(from_json(seller_ids, '["VARCHAR"]')) AS seller_id FROM fact
+),
+lateness AS (
+  SELECT d.order_id, d.delivered > e.estimated AS late
+  FROM (SELECT order_id, max(order_delivered_customer_date) AS delivered FROM fact GROUP BY order_id) d
+  LEFT JOIN (SELECT order_id, max(order_estimated_delivery_date) AS estimated FROM order_staging GROUP BY order_id) e
+    ON d.order_id = e.order_id
+),
+rows AS (
+  SELECT s.seller_id, h.hours, l.late
+  FROM order_sellers s JOIN order_hours h ON s.order_id = h.order_id JOIN lateness l ON s.order_id = l.order_id
+  WHERE s.seller_id IS NOT NULL AND h.hours >= 0 AND l.late IS NOT NULL
+)
+SELECT seller_id, CAST(count(*) AS BIGINT) AS orders, CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_orders,
+       count(*) FILTER (WHERE late) / count(*) AS late_share, CAST(sum(hours) AS DOUBLE) / count(*) / 24 AS mean_days
+FROM rows GROUP BY seller_id"""
+
 QUERIES: dict[str, str] = {
     "curation_gate": CURATION_GATE_SQL,
     "staging_high_water_mark": STAGING_HIGH_WATER_MARK_SQL,
@@ -510,6 +530,7 @@ QUERIES: dict[str, str] = {
     "negative_delivery_orders": NEGATIVE_DELIVERY_ORDERS_SQL,
     "late_delivery_by_region": LATE_DELIVERY_BY_REGION_SQL,
     "delivery_by_category": DELIVERY_BY_CATEGORY_SQL,
+    "seller_delivery_delays": SELLER_DELIVERY_DELAYS_SQL,
     "translate_categories": TRANSLATE_CATEGORIES_SQL,
     "untranslated_categories": UNTRANSLATED_CATEGORIES_SQL,
     "load_category_names": LOAD_CATEGORY_NAMES_SQL,

@@ -144,3 +144,11 @@ def delivery_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     translated = translate_categories(read_table(spark, data_dir, "products"), read_table(spark, data_dir, "category_names"))
     scores = order_review_scores(read_table(spark, data_dir, "order_reviews"))
     return ops.delivery_by_category(curated_fact(spark, data_dir), translated, scores)
+
+
+def seller_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: orders delivered after their estimate, their share, and mean delivery days."""
+    staging = read_table(spark, data_dir, "order_staging")
+    fact = curate(staging)
+    lateness = ops.order_lateness(fact, staging.select("order_id", "order_estimated_delivery_date"))
+    return ops.seller_delivery_delays(fact, lateness)
