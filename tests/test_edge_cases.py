@@ -251,3 +251,17 @@ def test_kafka_records_become_decodable_envelopes(spark):
     )
     decoded = decode_envelopes(kafka_envelopes(records)).first()
     assert decoded.reason is None and decoded.order_id == "o1" and decoded.ack_id == "orders:0:42"
+
+
+def test_dimension_csv_with_byte_order_mark_and_crlf(spark, work_dir):
+    from ordertide.operators.categories import clean_category_names
+    from ordertide.sources.files import read_dimension_csv
+
+    path = f"{work_dir}/names.csv"
+    with open(path, "wb") as f:
+        f.write("\ufeffproduct_category_name,product_category_name_english\r\n".encode("utf-8"))
+        f.write("beleza_saude,health_beauty\r\n".encode("utf-8"))
+        f.write("cama_mesa_banho,bed_bath_table ".encode("utf-8"))
+    schema = "product_category_name string, product_category_name_english string"
+    rows = clean_category_names(read_dimension_csv(spark, path, T._parse_datatype_string(schema))).collect()
+    assert [(r[0], r[1]) for r in rows] == [("beleza_saude", "health_beauty"), ("cama_mesa_banho", "bed_bath_table")]

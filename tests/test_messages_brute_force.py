@@ -109,3 +109,27 @@ def test_rounds_match_a_sequential_collector(spark, envelopes, work_dir):
         for r in collection.collect_until_drained(spark, data, max_messages=100, work_dir=work_dir).collect()
     )
     assert got == expected
+
+
+def test_collected_rows_match_a_sequential_collector(spark, envelopes, work_dir):
+    data, rows = envelopes
+    stored = {
+        (r.order_id, r.order_item_id, r.payment_sequential, str(r.log_time) if r.log_time is not None else None)
+        for r in read_table(spark, data, "order_staging").collect()
+    }
+    first = {}
+    for r in rows:
+        reason, record = python_decode(r.message.data)
+        if reason is not None:
+            continue
+        k = key_of(record)
+        rank = (r.message.publish_time is None, r.message.publish_time, r.ack_id is None, r.ack_id)
+        if k not in first or rank < first[k][0]:
+            first[k] = (rank, r.ack_id)
+    expected = sorted((k[0], k[1], k[2], k[3], ack) for k, (rank, ack) in first.items() if k not in stored)
+    added = collection.collect_messages_to_staging(spark, data, work_dir=work_dir).collect()
+    got = sorted(
+        (r.order_id, r.order_item_id, r.payment_sequential, str(r.log_time) if r.log_time is not None else None, r.ack_id)
+        for r in added
+    )
+    assert got == expected
