@@ -265,3 +265,13 @@ def test_dimension_csv_with_byte_order_mark_and_crlf(spark, work_dir):
     schema = "product_category_name string, product_category_name_english string"
     rows = clean_category_names(read_dimension_csv(spark, path, T._parse_datatype_string(schema))).collect()
     assert [(r[0], r[1]) for r in rows] == [("beleza_saude", "health_beauty"), ("cama_mesa_banho", "bed_bath_table")]
+
+
+def test_command_line_finds_jobs_by_name():
+    from ordertide.cli import find_job
+    from ordertide.plans import regional
+
+    assert find_job("delivery_by_region") is regional.delivery_by_region
+    assert find_job("seller_region_dimension") is regional.seller_region_dimension_job
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
