@@ -316,3 +316,26 @@ def seller_delivery_delays(fact: DataFrame, lateness: DataFrame) -> DataFrame:
         (F.count_if(late) / F.count("*")).alias("late_share"),
         (F.sum("hours") / F.count("*") / F.lit(24)).alias("mean_days"),
     )
+
+
+def review_response_times(basis: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per region: distinct reviews of counted orders and the mean floored hours until they were answered.
+
+    Identical review rows count once (found by a row digest, so review texts
+    never cross a shuffle); an order's reviews count for each of its regions.
+    """
+    from ordertide.functions.timestamps import hours_between
+    from ordertide.operators.regions import review_row_hash
+
+    rows = reviews.select(
+        "order_id",
+        review_row_hash(reviews).alias("_row"),
+        hours_between(F.col("review_creation_date"), F.col("review_answer_timestamp")).alias("answer_hours"),
+    )
+    distinct_reviews = rows.groupBy("order_id", "_row").agg(F.first("answer_hours").alias("answer_hours"))
+    orders = counted(basis).where(F.col("region").isNotNull()).select("order_id", "region")
+    joined = orders.join(distinct_reviews, "order_id")
+    return joined.groupBy("region").agg(
+        F.count("*").alias("reviews"),
+        (F.sum("answer_hours") / F.count("answer_hours")).alias("mean_answer_hours"),
+    )

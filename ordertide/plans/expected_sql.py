@@ -490,6 +490,16 @@ SELECT seller_id, CAST(count(*) AS BIGINT) AS orders, CAST(count(*) FILTER (WHER
        count(*) FILTER (WHERE late) / count(*) AS late_share, CAST(sum(hours) AS DOUBLE) / count(*) / 24 AS mean_days
 FROM rows GROUP BY seller_id"""
 
+REVIEW_RESPONSE_TIMES_SQL = f"""WITH {REGION_BASIS_CTES},
+reviews AS (
+  SELECT order_id,
+         CAST(floor(date_diff('second', review_creation_date, review_answer_timestamp) / 3600) AS BIGINT) AS answer_hours
+  FROM (SELECT DISTINCT * FROM order_reviews)
+)
+SELECT c.region, CAST(count(*) AS BIGINT) AS reviews, sum(r.answer_hours) / count(r.answer_hours) AS mean_answer_hours
+FROM (SELECT DISTINCT order_id, region FROM counted) c JOIN reviews r ON c.order_id = r.order_id
+GROUP BY c.region"""
+
 QUERIES: dict[str, str] = {
     "curation_gate": CURATION_GATE_SQL,
     "staging_high_water_mark": STAGING_HIGH_WATER_MARK_SQL,
@@ -531,6 +541,7 @@ QUERIES: dict[str, str] = {
     "late_delivery_by_region": LATE_DELIVERY_BY_REGION_SQL,
     "delivery_by_category": DELIVERY_BY_CATEGORY_SQL,
     "seller_delivery_delays": SELLER_DELIVERY_DELAYS_SQL,
+    "review_response_times": REVIEW_RESPONSE_TIMES_SQL,
     "translate_categories": TRANSLATE_CATEGORIES_SQL,
     "untranslated_categories": UNTRANSLATED_CATEGORIES_SQL,
     "load_category_names": LOAD_CATEGORY_NAMES_SQL,

@@ -152,3 +152,8 @@ def seller_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = curate(staging)
     lateness = ops.order_lateness(fact, staging.select("order_id", "order_estimated_delivery_date"))
     return ops.seller_delivery_delays(fact, lateness)
+
+
+def review_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller region: reviews of curated orders and mean hours from review creation to answer."""
+    return ops.review_response_times(region_basis(spark, data_dir, with_reviews=False), read_table(spark, data_dir, "order_reviews"))
