@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.operators.collect import decode_envelopes, redelivered_records, rows_to_add, staging_rows
-from ordertide.operators.collect import stored_keys_that_can_collide
+from ordertide.operators.collect import batch_counts, stored_keys_that_can_collide
 from ordertide.operators.collect import message_rejects as rejects_of
 from ordertide.operators.dedupe import anti_join_keys, first_per_key
 from ordertide.operators.ranking import global_positions
@@ -28,6 +28,22 @@ def _latest_publish_time(messages: DataFrame) -> datetime:
     return latest or datetime(2000, 1, 1)
 
 
+def _stored_keys(spark: SparkSession, existing_staging: DataFrame | None, target: str) -> DataFrame | None:
+    """Record keys already stored: the given staging table plus what earlier runs appended to ``target``."""
+    parts = [] if existing_staging is None else [existing_staging.select(*RECORD_KEY)]
+    try:
+        parts.append(spark.read.parquet(target).select(*RECORD_KEY))
+    except Exception as exc:  # nothing appended yet
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+    if not parts:
+        return None
+    keys = parts[0]
+    for p in parts[1:]:
+        keys = keys.unionByName(p)
+    return keys
+
+
 def run_collection(
     spark: SparkSession,
     messages: DataFrame,
@@ -41,10 +57,11 @@ def run_collection(
     append and the counts all read that copy.
     """
     decoded = materialise(spark, decode_envelopes(messages), f"{root}/decoded")
-    decoded.where(F.col("reason").isNotNull()).select("ack_id", "message_id", "reason").write.mode("append").parquet(
+    decoded.where(F.col("reason").isNotNull()).select("ack_id", "message_id", "reason").write.mode("overwrite").parquet(
         f"{root}/quarantine"
     )
-    added = rows_to_add(staging_rows(decoded, load_time), existing_staging)
+    stored_keys = _stored_keys(spark, existing_staging, f"{root}/staging")
+    added = rows_to_add(staging_rows(decoded, load_time), stored_keys)
     added_path = f"{root}/added"
     added.write.mode("overwrite").parquet(added_path)
     stored = spark.read.parquet(added_path)
@@ -52,7 +69,7 @@ def run_collection(
     stored.withColumn("load_date", F.to_date("timestamp")).write.mode("append").partitionBy("load_date").parquet(
         f"{root}/staging"
     )
-    counts = decoded.agg(F.count("*").alias("fetched"), F.count_if(F.col("reason").isNotNull()).alias("failed")).first()
+    counts = batch_counts(decoded).first()
     return {"fetched": counts.fetched, "failed": counts.failed, "added": stored.count(), "rows": stored}
 
 

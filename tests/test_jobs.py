@@ -107,6 +107,13 @@ def test_extract_load_rerun_adds_nothing_and_lines_add_up(spark, small, work_dir
     assert loaded + rejects == data_lines and data_lines < lines
 
 
+def test_collection_job_replayed_into_the_same_folder_adds_nothing(spark, small, work_dir):
+    first = collection.collect_messages_to_staging(spark, small, work_dir=work_dir).count()
+    again = collection.collect_messages_to_staging(spark, small, work_dir=work_dir).count()
+    assert first > 0 and again == 0
+    assert spark.read.parquet(f"{work_dir}/staging").count() == first
+
+
 def test_collection_replay_adds_nothing(spark, small, work_dir):
     added = collection.collect_messages_to_staging(spark, small, work_dir=work_dir)
     counts = collection.collect_batch_counts(spark, small).first()
