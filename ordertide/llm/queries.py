@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import decontamination, near_duplicates, packing, sharding
+from ordertide.llm import compression, decontamination, licences, near_duplicates, packing, personal_data, quality_rules, secrets, sharding, token_counts
 from ordertide.llm.tables import materialise
 from ordertide.sources.tables import read_table
 
@@ -58,3 +58,67 @@ def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = materialise(rows.select("doc_id", "row", "group_row"), "near-duplicates")
     groups = rows.groupBy("group_row").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
     return rows.join(groups, "group_row").select("doc_id", "group_id", "group_size", (F.col("row") == F.col("group_row")).alias("kept"))
+
+
+def _listed(spans: F.Column) -> F.Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def _count_kind(spans: str, kind: str) -> F.Column:
+    return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+
+def find_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The secrets of every document: counts of the known forms, a digest of their spans, and all spans."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.learn_formats(docs))
+    known = F.filter("secrets", lambda s: s.kind != "learned")
+
+    counts = [_count_kind("secrets", kind) for kind in secrets.FORMS]
+    return found.select("doc_id", *counts, F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
+
+
+def find_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    found = licences.find_licences(read_table(spark, sf_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.col("n_phrases").alias("n_base"),
+        "first_word",
+        "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def count_section_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tokens of every line of every document, adding up to those of the whole text."""
+    return token_counts.count_section_tokens(read_table(spark, sf_dir, "documents"), rank_file())
+
+
+def score_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality score of every document; a third of the labels, by ``doc_id``, is held out for measuring it."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = compression.learn_quality(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    scored = compression.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def apply_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The measures of every document, whether it fails the base limits, and whether the learned rules keep it."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    measured = materialise(quality_rules.measure(docs).drop("text"), "measures")
+    rules = quality_rules.learn_rules(measured, read_table(spark, sf_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return quality_rules.judge(measured, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data of every document: counts of the fixed patterns, a digest of their spans, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    counts = [_count_kind("known", kind) for kind in personal_data.PATTERNS]
+    spans = F.concat("known", "learned")
+    return found.select("doc_id", *counts, F.sha2(_listed(F.col("known")), 256).alias("base_sha256"), _listed(spans).alias("spans"))
