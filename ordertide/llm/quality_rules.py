@@ -231,4 +231,6 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     rules = learn_rules(materialise(measure(docs.select("doc_id", "text")).drop("text"), "measures"), labels)
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
-    return judge(measure(whole), rules).where("kept").select("doc.*")
+    # A filter on "kept" would be moved below the measures and compute them anew at every use; rows out of a list are not.
+    kept = F.when(F.col("kept"), F.array("doc"))
+    return judge(measure(whole), rules).select(F.explode(kept).alias("doc")).select("doc.*")
