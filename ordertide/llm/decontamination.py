@@ -174,7 +174,7 @@ def _annotate(batch: pa.RecordBatch, text: str, result: str, tests: TestSuffixes
     order = np.argsort(text_of, kind="stable")
     at, window, text_of = at[order], window[order], text_of[order]
     touched, begin = np.unique(text_of, return_index=True)
-    for i, a, b in zip(touched, begin, [*begin[1:], len(at)], strict=True):
+    for i, a, b in zip(touched, begin, np.append(begin, len(at))[1:], strict=True):
         row, here, which = rows[i], at[a:b] - words.first[i], window[a:b]
         starts, ends = _spans(
             np.concatenate([np.array(row["hit_starts"], np.int64), here]),
