@@ -9,10 +9,11 @@ from ordertide.functions.text import WHITESPACE
 
 # One element of an array literal: a double-quoted string with backslash
 # escapes, or unquoted text without quotes, commas, braces or backslashes.
-_QUOTED = r'"(?:[^"\\]|\\.)*"'
+# Repetition is possessive, so its depth never grows with the text.
+_QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _BARE = r'[^\s",{}\\](?:[^",{}\\]*[^\s",{}\\])?'
 _ELEMENT = f"(?:{_QUOTED}|{_BARE})"
-ARRAY_LITERAL_PATTERN = rf"^\s*\{{\s*(?:{_ELEMENT}\s*(?:,\s*{_ELEMENT}\s*)*)?\}}\s*$"
+ARRAY_LITERAL_PATTERN = rf"^\s*\{{\s*(?:{_ELEMENT}\s*(?:,\s*{_ELEMENT}\s*)*+)?\}}\s*\z"
 ELEMENT_PATTERN = _ELEMENT
 
 

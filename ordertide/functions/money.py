@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # A plain decimal that fits decimal(10,2): at most 8 integer and 2 fraction digits.
-AMOUNT_PATTERN = r"^[+-]?[0-9]{1,8}(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^[+-]?[0-9]{1,8}(\.[0-9]{1,2})?\z"
 
 
 def parse_plain_int(c: Column) -> Column:

@@ -40,8 +40,8 @@ def drop_operational_columns(df: DataFrame) -> DataFrame:
     return df.drop(*CURATION_DROPPED)
 
 
-def prepare_fact_columns(df: DataFrame) -> DataFrame:
-    """Curation up to, but not including, the final completeness filter."""
+def prepare_fact_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Curation up to, but not including, the final completeness filter; ``keep`` names further columns."""
     out = (
         df.transform(round_amounts)
         .transform(parse_business_times)
@@ -49,7 +49,7 @@ def prepare_fact_columns(df: DataFrame) -> DataFrame:
         .transform(drop_operational_columns)
         .transform(decimals_to_double)
     )
-    return out.select(*FACT_COLUMNS)
+    return out.select(*FACT_COLUMNS, *keep)
 
 
 def is_complete(df: DataFrame):

@@ -17,7 +17,8 @@ def ts_literal(value, data_type: str = "timestamp_ntz") -> Column:
         return utc_instant(value)
     if isinstance(value, Column):
         return value.cast(data_type)
-    return F.lit(value).cast(data_type)
+    # As text: a naive datetime would be read in the time zone of the host.
+    return F.lit(str(value)).cast(data_type)
 
 
 def utc_instant(value) -> Column:

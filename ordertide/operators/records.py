@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.operators.cursor import ts_literal
 from ordertide.functions.money import decimals_to_double
 from ordertide.schemas import ID_FIELDS, MAX_ID_LENGTH, RECORD_FIELDS, REQUIRED_FIELDS
 
@@ -40,6 +41,6 @@ def order_record_errors(order_log: DataFrame) -> DataFrame:
 
 def served_records(order_log: DataFrame, after, until) -> tuple[DataFrame, DataFrame]:
     """Validated records with ``after < log_time <= until``, amounts as double; and the invalid ones."""
-    window = order_log.where((F.col("log_time") > F.lit(after)) & (F.col("log_time") <= F.lit(until)))
+    window = order_log.where((F.col("log_time") > ts_literal(after)) & (F.col("log_time") <= ts_literal(until)))
     valid, rejects = validate_orders(window)
     return decimals_to_double(valid.select(*RECORD_FIELDS)), rejects

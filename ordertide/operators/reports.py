@@ -127,10 +127,11 @@ def delivery_vs_reviews(basis: DataFrame) -> DataFrame:
     """
     points = region_measures(basis).where(F.col("mean_score").isNotNull())
     x, y = F.col("mean_days"), F.col("mean_score")
+    varied = (F.var_samp(x) > 0) & (F.var_samp(y) > 0)
     return points.agg(
         F.count("*").alias("regions"),
-        F.try_divide(F.covar_samp(y, x), F.var_samp(x)).alias("slope"),
-        F.try_divide(F.covar_samp(y, x), F.stddev_samp(x) * F.stddev_samp(y)).alias("correlation"),
+        F.when(varied, F.try_divide(F.covar_samp(y, x), F.var_samp(x))).alias("slope"),
+        F.when(varied, F.try_divide(F.covar_samp(y, x), F.stddev_samp(x) * F.stddev_samp(y))).alias("correlation"),
     )
 
 

@@ -29,7 +29,6 @@ FEATURES = [
     "price",
     "freight_value",
     "freight_share",
-    "installments",
 ]
 
 
@@ -47,7 +46,6 @@ def order_timing_features(staging: DataFrame) -> DataFrame:
         F.col("payment_value").cast("double").alias("payment_value"),
         F.col("price").cast("double").alias("price"),
         F.col("freight_value").cast("double").alias("freight_value"),
-        F.col("payment_installments").cast("double").alias("installments"),
     )
     agg = rows.groupBy("order_id").agg(*[F.max(c).alias(c) for c in rows.columns if c != "order_id"])
     return agg.withColumns(

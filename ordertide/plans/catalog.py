@@ -70,13 +70,13 @@ def refresh_category_names(spark: SparkSession, data_dir: str, stored_path: str
 def query_fact(spark: SparkSession, data_dir: str, sql: str = DEFAULT_FACT_SQL, fact_path: str | None = None) -> DataFrame:
     """Run SQL over the stored order fact, registered as the view ``order_fact``.
 
-    The fact is curated from staging and stored as Parquet first (at
-    ``fact_path`` when given), so the query reads the stored table with
-    column pruning and filter pushdown.
+    ``fact_path`` names the stored fact, which is only read.  Without it the
+    fact is curated from staging and stored in a new folder first.
     """
-    path = fact_path or f"{new_run_dir(spark, 'fact')}/order_fact"
-    curate(read_table(spark, data_dir, "order_staging")).write.mode("overwrite").parquet(path)
-    spark.read.parquet(path).createOrReplaceTempView("order_fact")
+    if fact_path is None:
+        fact_path = f"{new_run_dir(spark, 'fact')}/order_fact"
+        curate(read_table(spark, data_dir, "order_staging")).write.parquet(fact_path)
+    spark.read.parquet(fact_path).createOrReplaceTempView("order_fact")
     return spark.sql(sql)
 
 

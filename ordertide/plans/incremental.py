@@ -16,7 +16,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordertide.operators.curate import curate, is_complete, prepare_fact_columns
+from ordertide.operators.curate import curate, drop_incomplete_rows, is_complete, prepare_fact_columns
 from ordertide.operators.cursor import DEFAULT_CURSOR, gate, high_water_mark, rows_between, utc_instant
 from ordertide.operators.dedupe import anti_join_keys, first_per_key
 from ordertide.schemas import FACT_COLUMNS
@@ -48,6 +48,12 @@ def read_fact(spark: SparkSession, sink: FolderSink) -> DataFrame:
     return sink.read(spark).select(*FACT_COLUMNS)
 
 
+def curate_first_complete(staging: DataFrame) -> DataFrame:
+    """Fact rows, one for each ack id: of its rows that survive curation, the one with the smallest id."""
+    prepared = prepare_fact_columns(staging.withColumn("_first", F.col("id")), keep=("_first",))
+    return first_per_key(drop_incomplete_rows(prepared), ["ack_id"], [F.col("_first")]).drop("_first")
+
+
 class IncrementalCuration:
     """Curation state and sinks of one curated fact, kept under ``root``."""
 
@@ -89,11 +95,11 @@ class IncrementalCuration:
         if skip_existing_acks:
             stats = raw.agg(F.max(LOAD_TIME).alias("cursor"), F.count(F.lit(1)).alias("rows")).first()
             candidates = raw
-            stored_fact = self.stored_fact_or_none()
+            # A retry must take the batch's own rows again, for the sink that misses them.
+            stored_fact = self.stored_fact_or_none(except_batch=batch.batch_id)
             if stored_fact is not None:
                 candidates = anti_join_keys(candidates, stored_fact, ["ack_id"], null_safe=False)
-            candidates = first_per_key(candidates, ["ack_id"], [F.col("id")])
-            stored = materialise(self.spark, curate(candidates), f"{self.root}/batches/batch_id={batch.batch_id}")
+            stored = materialise(self.spark, curate_first_complete(candidates), f"{self.root}/batches/batch_id={batch.batch_id}")
         else:
             prepared = prepare_fact_columns(raw)
             flagged = prepared.withColumn("_complete", is_complete(prepared))
@@ -113,9 +119,9 @@ class IncrementalCuration:
         self.log.commit(Batch(batch.batch_id, batch.after, batch.until, next_cursor, rows))
         return {**summary, "cursor": next_cursor, "rows": rows, "written": True}
 
-    def stored_fact_or_none(self) -> DataFrame | None:
+    def stored_fact_or_none(self, except_batch: int = -1) -> DataFrame | None:
         try:
-            return read_fact(self.spark, self.sinks[0])
+            return self.sinks[0].read(self.spark).where(F.col("batch_id") != except_batch).select(*FACT_COLUMNS)
         except Exception as exc:  # nothing stored yet
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
@@ -176,21 +182,27 @@ def backfill_staging_range(
     is kept (the smallest id).  The rows inserted are written to both sinks
     of ``work_dir`` and returned.
     """
-    until = until if until is not None else now_utc()
+    root = work_dir or new_run_dir(spark, "backfill")
+    # A backfill that failed before its commit is repeated with its own bounds and number.
+    log = BatchLog(spark, f"{root}/backfill-state")
+    batch = log.pending()
+    if batch is None:
+        number = int(datetime.now().timestamp() * 1000)
+        batch = Batch(number, as_datetime(after), as_datetime(until) if until is not None else now_utc())
+        log.record_intent(batch)
+    after, until = batch.after, batch.until
     staging = _staging(spark, data_dir)
     in_range = staging.where(
         (F.col("publish_time") > utc_instant(after)) & (F.col("publish_time") <= utc_instant(until))
     )
-    root = work_dir or new_run_dir(spark, "backfill")
     sinks = fact_sinks(root)
     if existing_fact is None:
-        existing_fact = IncrementalCuration(spark, root, sinks).stored_fact_or_none()
+        existing_fact = IncrementalCuration(spark, root, sinks).stored_fact_or_none(except_batch=batch.batch_id)
     if existing_fact is not None:
         in_range = anti_join_keys(in_range, existing_fact, ["ack_id"], null_safe=False)
-    fact = curate(first_per_key(in_range, ["ack_id"], [F.col("id")]))
-    batch_id = int(datetime.now().timestamp() * 1000)
-    stored = materialise(spark, fact, f"{root}/batches/batch_id={batch_id}")
-    write_fanout(stored, sinks, batch_id)
+    stored = materialise(spark, curate_first_complete(in_range), f"{root}/batches/batch_id={batch.batch_id}")
+    write_fanout(stored, sinks, batch.batch_id)
+    log.commit(Batch(batch.batch_id, after, until, until, None))
     return stored
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.operators.collect import decode_envelopes, rows_to_add, staging_rows
 from ordertide.operators.curate import curate
+from ordertide.operators.cursor import DEFAULT_CURSOR
 from ordertide.operators.records import validate_orders
 from ordertide.schemas import FACT_COLUMNS, MESSAGE_SCHEMA, RECORD_FIELDS, STAGED_COLUMNS
 from ordertide.sinks.facts import FolderSink, fact_sinks, write_fanout
@@ -123,7 +124,9 @@ def dedupe_stream(stream: DataFrame, keys: list[str], time_col: str, delay: str)
 def drop_redelivered(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Messages with redeliveries (same ``message_id``) dropped within ``delay`` of publish time."""
     flat = messages.select("ack_id", "message.*", "delivery_attempt")
-    return dedupe_stream(flat, ["message_id"], "publish_time", delay)
+    # A message without an id is only ever the same as one pulled under its own ack id.
+    key = F.struct(F.col("message_id").alias("id"), F.when(F.col("message_id").isNull(), F.col("ack_id")).alias("ack"))
+    return dedupe_stream(flat.withColumn("_key", key), ["_key"], "publish_time", delay).drop("_key")
 
 
 def _run(query: StreamingQuery) -> None:
@@ -152,7 +155,7 @@ def collect_message_stream(spark: SparkSession, messages_dir: str, work_dir: str
     stream = read_messages(spark, messages_dir, schema=MESSAGE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     _run(start_collect_messages(stream, root))
     if not _batch_dir_exists(spark, f"{root}/staging"):
-        return spark.createDataFrame([], spark.read.parquet(messages_dir).limit(0).schema).limit(0)
+        return staging_rows(decode_envelopes(spark.read.schema(MESSAGE_SCHEMA).parquet(messages_dir)), DEFAULT_CURSOR).limit(0)
     return spark.read.parquet(f"{root}/staging").select(*STAGED_COLUMNS)
 
 

@@ -38,12 +38,12 @@ def parse_amount(text):
     return Decimal(text).quantize(Decimal("0.01"))
 
 
-def parse_brace_list(text):
-    if text and text.startswith("{") and text.endswith("}") and len(text) >= 2:
-        body = text[1:-1]
-        if body.strip(WS):
-            return [item.strip(WS) for item in body.split(",")]
-    return []
+def seller_items(text):
+    """Items of a braced list, found as runs between commas by a pattern."""
+    inner = re.fullmatch(r"\{(.*)\}", text or "", re.DOTALL)
+    if inner is None or not inner[1].strip(WS):
+        return []
+    return [item.strip(WS) for item in re.findall(r"(?:^|,)([^,]*)", inner[1])]
 
 
 def parse_array_literal(text):
@@ -125,7 +125,7 @@ def python_load(row):
     typed["product_id"] = parse_array_literal(f["product_id"])
     if typed["product_id"] is None:
         return "product_id", None
-    typed["seller_ids"] = parse_brace_list(f["seller_ids"])
+    typed["seller_ids"] = seller_items(f["seller_ids"])
     for c in ("order_id", "customer_id", "order_status", "payment_type"):
         typed[c] = f[c]
     return None, typed
