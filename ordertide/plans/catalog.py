@@ -70,12 +70,11 @@ def refresh_category_names(spark: SparkSession, data_dir: str, stored_path: str
 def query_fact(spark: SparkSession, data_dir: str, sql: str = DEFAULT_FACT_SQL, fact_path: str | None = None) -> DataFrame:
     """Run SQL over the stored order fact, registered as the view ``order_fact``.
 
-    ``fact_path`` names the stored fact, which is only read.  Without it the
-    fact is curated from staging and stored in a new folder first.
+    A fact stored at ``fact_path`` is only read.  If there is none, it is
+    curated from staging and stored there, or in a new folder without a path.
     """
-    if fact_path is None:
-        fact_path = f"{new_run_dir(spark, 'fact')}/order_fact"
-        curate(read_table(spark, data_dir, "order_staging")).write.parquet(fact_path)
+    fact_path = fact_path or f"{new_run_dir(spark, 'fact')}/order_fact"
+    curate(read_table(spark, data_dir, "order_staging")).write.mode("ignore").parquet(fact_path)
     spark.read.parquet(fact_path).createOrReplaceTempView("order_fact")
     return spark.sql(sql)
 
