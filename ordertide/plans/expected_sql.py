@@ -405,7 +405,8 @@ def _not_blank(c: str) -> str:
 def _array_literal_re() -> str:
     from ordertide.functions.lists import ARRAY_LITERAL_PATTERN
 
-    return "'" + ARRAY_LITERAL_PATTERN.replace("'", "''") + "'"
+    # DuckDB has no possessive repetition, and its matcher needs none.
+    return "'" + ARRAY_LITERAL_PATTERN.replace("*+", "*").replace("'", "''") + "'"
 
 
 EXTRACT_REJECTS_SQL = f"""WITH lines AS ({SCAN_ORDER_CSV_SQL}),
