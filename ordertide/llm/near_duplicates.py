@@ -122,17 +122,24 @@ def _sketch(docs: DataFrame, text_column: str) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Keep the pairs (a, b) of rows whose exact similarity is high enough."""
+    """The groups (a, b) of those pairs of rows (x, y) whose exact similarity is high enough."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [[np.frombuffer(x, "<u4") for x in batch.column(c).to_pylist()] for c in ("x", "y")]
+            sets = [[np.frombuffer(x, "<u4") for x in batch.column(c).to_pylist()] for c in ("of_x", "of_y")]
             good = [probability_jaccard(x, y) >= similarity for x, y in zip(*sets, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    x = texts.select(F.col("row").alias("a"), F.col("shingles").alias("x"))
-    y = texts.select(F.col("row").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(x, "a").join(y, "b").mapInArrow(verify, "a long, b long")
+    of_x = texts.select(F.col("row").alias("x"), F.col("shingles").alias("of_x"))
+    of_y = texts.select(F.col("row").alias("y"), F.col("shingles").alias("of_y"))
+    return pairs.join(of_x, "x").join(of_y, "y").mapInArrow(verify, "a long, b long").distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every row has one link at most to a smaller row, which itself has none."""
+    ends = links.select(F.col("a").alias("row"), F.lit(1).alias("up")).union(links.select("b", F.lit(0)))
+    rows = ends.groupBy("row").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+    return rows.where("up > 1 or up = 1 and least = 0").agg(F.count("*")).first()[0] == 0
 
 
 def connected(links: DataFrame, job: str = "components") -> DataFrame:
@@ -142,42 +149,42 @@ def connected(links: DataFrame, job: str = "components") -> DataFrame:
     to larger ones and then to smaller ones, until every row has one link, to
     its root.  A row with very many links is only ever aggregated and joined.
     """
-    digest = F.struct(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
     links = materialise(links.distinct(), job)
-    state = links.select(digest).first()
-    while True:
+    while not _are_stars(links):
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         links = materialise(small.where("a != b").distinct(), job)
-        before, state = state, links.select(digest).first()
-        if before == state:
-            return links.select(F.col("a").alias("row"), F.col("b").alias("root"))
+    return links.select(F.col("a").alias("row"), F.col("b").alias("root"))
+
+
+def _regroup(members: DataFrame, merged: DataFrame) -> DataFrame:
+    """``members`` with the root that ``merged`` gives to their present root, if any."""
+    merged = merged.select(F.col("row").alias("root"), F.col("root").alias("_new"))
+    return members.join(merged, "root", "left").withColumn("root", F.coalesce("_new", "root")).drop("_new")
+
+
+def _undecided(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several groups; in all others there is nothing left to link."""
+    buckets = members.groupBy("band", "key").agg(F.min("root").alias("r"), F.max("root").alias("s"))
+    return members.join(buckets.where("r != s").select("band", "key"), ["band", "key"], "left_semi")
 
 
-def _candidates(members: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs (a, b) to verify: each member of a bucket with two others, unless they are grouped already.
+def _candidates(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs of rows (x, y) of different groups (a, b) to verify: each member of a bucket with two others.
 
     The two are the first and the last in an order of the bucket's own, so the
     pairs grow with the members, and over the bands a row meets many others.
     """
     order = F.xxhash64(F.lit(turn), "band", "key").bitwiseAND(F.lit((1 << 62) - 1))
-    root = F.col("row")
-    if roots is not None:
-        members, root = members.join(roots, "row", "left"), F.coalesce("root", "row")
-    members = members.select("band", "key", "row", root.alias("root"), F.col("row").bitwiseXOR(order).alias("place"))
-    buckets = members.groupBy("band", "key").agg(
-        F.min("place").alias("p"), F.max("place").alias("q"), F.min("root").alias("r"), F.max("root").alias("s")
-    )
-    ends = buckets.where("r != s").select("band", "key", F.explode(F.array("p", "q")).alias("end"))
-    pairs = members.join(ends, ["band", "key"]).select("row", "root", F.col("end").bitwiseXOR(order).alias("other"))
-    pairs = pairs.where("row != other")
-    if roots is not None:
-        others = roots.select(F.col("row").alias("other"), F.col("root").alias("other_root"))
-        pairs = pairs.join(others, "other", "left").where(F.col("root") != F.coalesce("other_root", "other"))
-    return pairs.select(F.greatest("row", "other").alias("a"), F.least("row", "other").alias("b")).distinct()
+    placed = F.struct(F.col("row").bitwiseXOR(order).alias("place"), "row", "root")
+    ends = members.groupBy("band", "key").agg(F.array(F.min(placed), F.max(placed)).alias("ends"))
+    pairs = members.join(ends.select("band", "key", F.explode("ends").alias("end")), ["band", "key"]).where("root != end.root")
+    x, y = F.struct("root", "row"), F.struct("end.root", "end.row")
+    pairs = pairs.select(F.greatest(x, y).alias("x"), F.least(x, y).alias("y"))
+    return pairs.select(F.col("x.row").alias("x"), F.col("y.row").alias("y"), F.col("x.root").alias("a"), F.col("y.root").alias("b")).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -196,16 +203,19 @@ def group_near_duplicates(docs: DataFrame, text_column: str = "text", similarity
     worded = texts.where(F.octet_length("shingles") > 0)
     firsts = materialise(worded.groupBy("key1", "key2").agg(F.min("row").alias("first")), "distinct-texts")
     distinct = texts.join(firsts.select(F.col("first").alias("row")), "row", "left_semi")
-    members = materialise(distinct.select("row", F.posexplode("bands").alias("band", "key")), "bands")
+    members = materialise(distinct.select("row", F.col("row").alias("root"), F.posexplode("bands").alias("band", "key")), "bands")
 
     roots, turn = None, 0
     while True:
-        found = materialise(_verify(_candidates(members, roots, turn), texts, similarity), "links")
+        members = materialise(_undecided(members), "undecided")
+        compared = materialise(texts.select("row", "shingles").join(members.select("row").distinct(), "row", "left_semi"), "compared")
+        found = materialise(_verify(_candidates(members, turn), compared, similarity), "links")
         if roots is not None and found.isEmpty():
             break
-        if roots is not None:
-            found = found.union(roots.select(F.col("row").alias("a"), F.col("root").alias("b")))
-        roots, turn = connected(found), turn + 1
+        merged, turn = connected(found), turn + 1
+        # Rows that were no root's followers so far may be new to the groups.
+        roots = merged if roots is None else materialise(_regroup(roots, merged).unionByName(merged.join(roots, "row", "left_anti")), "roots")
+        members = _regroup(members, merged)
 
     rows = texts.drop("bands", "shingles").join(firsts, ["key1", "key2"], "left").withColumn("first", F.coalesce("first", "row"))
     roots = roots.select(F.col("row").alias("first"), "root")
