@@ -4,8 +4,10 @@ ProbMinHash signatures compare documents by their shingles and by how often
 each occurs.  Every occurrence count is the rate of a Poisson process; each
 arrival falls on one register, which keeps the earliest.  Two documents agree
 on a register with the probability that is their probability Jaccard
-similarity.  Documents that agree on a whole band of registers are candidates,
-whose similarity is then computed from the shingles themselves.
+similarity.  Documents that agree on a whole band of registers share a bucket.
+Within a bucket, each document is first compared with two others, which joins
+most of every group.  Then all documents of different groups are compared.
+Similarities are computed from the shingles themselves.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 28
 BAND_REGISTERS = 5
+#: Shingles that the rows of one part of a large bucket hold together, about, and the most rows of a part.
+PART_BYTES = 1 << 22
+PART_ROWS = 64
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -166,19 +171,20 @@ def _regroup(members: DataFrame, merged: DataFrame) -> DataFrame:
     return members.join(merged, "root", "left").withColumn("root", F.coalesce("_new", "root")).drop("_new")
 
 
-def _undecided(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several groups; in all others there is nothing left to link."""
-    buckets = members.groupBy("band", "key").agg(F.min("root").alias("r"), F.max("root").alias("s"))
-    return members.join(buckets.where("r != s").select("band", "key"), ["band", "key"], "left_semi")
+def _undecided(members: DataFrame, least: int) -> DataFrame:
+    """The members of buckets of ``least`` rows or more in several groups; in others there is nothing left to link."""
+    buckets = members.groupBy("band", "key").agg(F.min("root").alias("r"), F.max("root").alias("s"), F.count("*").alias("n"))
+    return members.join(buckets.where((F.col("r") != F.col("s")) & (F.col("n") >= least)).select("band", "key"), ["band", "key"], "left_semi")
 
 
-def _candidates(members: DataFrame, turn: int) -> DataFrame:
+def _candidates(members: DataFrame) -> DataFrame:
     """Pairs of rows (x, y) of different groups (a, b) to verify: each member of a bucket with two others.
 
     The two are the first and the last in an order of the bucket's own, so the
     pairs grow with the members, and over the bands a row meets many others.
+    In buckets of up to three rows these are all pairs.
     """
-    order = F.xxhash64(F.lit(turn), "band", "key").bitwiseAND(F.lit((1 << 62) - 1))
+    order = F.xxhash64("band", "key").bitwiseAND(F.lit((1 << 62) - 1))
     placed = F.struct(F.col("row").bitwiseXOR(order).alias("place"), "row", "root")
     ends = members.groupBy("band", "key").agg(F.array(F.min(placed), F.max(placed)).alias("ends"))
     pairs = members.join(ends.select("band", "key", F.explode("ends").alias("end")), ["band", "key"]).where("root != end.root")
@@ -187,6 +193,55 @@ def _candidates(members: DataFrame, turn: int) -> DataFrame:
     return pairs.select(F.col("x.row").alias("x"), F.col("y.row").alias("y"), F.col("x.root").alias("a"), F.col("y.root").alias("b")).distinct()
 
 
+def _in_parts(members: DataFrame) -> DataFrame:
+    """The members with the ``part`` of their bucket, the number of ``parts``, and how many of these (``mixed``) meet all parts.
+
+    Rows of a large bucket's largest group have parts of their own, after the
+    mixed ones.  They need not meet each other, so a large group costs no more
+    than its size times the rows outside it.
+    """
+    groups = members.groupBy("band", "key", "root").agg(F.sum("size").alias("size"))
+    buckets = groups.groupBy("band", "key").agg(F.sum("size").alias("total"), F.max(F.struct("size", "root")).alias("main"))
+    small = F.col("total") <= PART_BYTES
+    mixed = F.when(small, 1).otherwise(F.ceil((F.col("total") - F.col("main.size")) / PART_BYTES))
+    own = F.when(small, 0).otherwise(F.ceil(F.col("main.size") / PART_BYTES))
+    buckets = buckets.select("band", "key", F.col("main.root").alias("main"), mixed.alias("mixed"), own.alias("own"))
+    in_main = (F.col("own") > 0) & (F.col("root") == F.col("main"))
+    place = F.xxhash64("row")
+    part = F.when(in_main, F.col("mixed") + F.pmod(place, F.greatest("own", F.lit(1)))).otherwise(F.pmod(place, "mixed"))
+    parts = F.col("mixed") + F.col("own")
+    return members.join(buckets, ["band", "key"]).select("band", "key", "row", "root", part.alias("part"), "mixed", parts.alias("parts"))
+
+
+def _compare_all(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between the groups of all rows that share a bucket and are similar enough.
+
+    Every two parts of a bucket meet in a block of their own, so no task holds
+    a large bucket.  Rows that share several buckets are compared in the first.
+    """
+
+    def compare(block: pa.Table) -> pa.Table:
+        root, part = (block.column(c).to_numpy().copy() for c in ("root", "part"))
+        band, low, high = (block.column(c)[0].as_py() for c in ("band", "low", "high"))
+        bands = block.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        sets = [np.frombuffer(x, "<u4") for x in block.column("shingles").to_pylist()]
+        links, others = [], np.flatnonzero(part == high)
+        for x in np.flatnonzero(part == low):
+            met = others[others > x] if low == high else others
+            met = met[root[met] != root[x]]
+            for y in met[(bands[met] == bands[x]).argmax(1) == band]:
+                if root[x] != root[y] and probability_jaccard(sets[x], sets[y]) >= similarity:
+                    links.append((max(root[x], root[y]), min(root[x], root[y])))
+                    root[root == root[y]] = root[x]
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    meets = F.sequence(F.lit(0), F.when(F.col("part") < F.col("mixed"), F.col("parts")).otherwise(F.col("mixed")) - 1)
+    rows = _in_parts(members).join(texts, "row").withColumn("other", F.explode(meets))
+    rows = rows.select("band", "key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "root", "bands", "shingles")
+    return rows.groupBy("band", "key", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+
+
 def group_near_duplicates(docs: DataFrame, text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """The columns of ``docs`` without the text, and the group of near duplicates of every row.
 
@@ -203,19 +258,16 @@ def group_near_duplicates(docs: DataFrame, text_column: str = "text", similarity
     worded = texts.where(F.octet_length("shingles") > 0)
     firsts = materialise(worded.groupBy("key1", "key2").agg(F.min("row").alias("first")), "distinct-texts")
     distinct = texts.join(firsts.select(F.col("first").alias("row")), "row", "left_semi")
-    members = materialise(distinct.select("row", F.col("row").alias("root"), F.posexplode("bands").alias("band", "key")), "bands")
-
-    roots, turn = None, 0
-    while True:
-        members = materialise(_undecided(members), "undecided")
-        compared = materialise(texts.select("row", "shingles").join(members.select("row").distinct(), "row", "left_semi"), "compared")
-        found = materialise(_verify(_candidates(members, turn), compared, similarity), "links")
-        if roots is not None and found.isEmpty():
-            break
-        merged, turn = connected(found), turn + 1
-        # Rows that were no root's followers so far may be new to the groups.
-        roots = merged if roots is None else materialise(_regroup(roots, merged).unionByName(merged.join(roots, "row", "left_anti")), "roots")
-        members = _regroup(members, merged)
+    size = F.greatest(F.octet_length("shingles"), F.lit(PART_BYTES // PART_ROWS)).cast("long")
+    members = distinct.select("row", F.col("row").alias("root"), size.alias("size"), F.posexplode("bands").alias("band", "key"))
+    members = materialise(_undecided(materialise(members, "bands"), 2), "undecided")
+    compared = materialise(texts.select("row", "bands", "shingles").join(members.select("row").distinct(), "row", "left_semi"), "compared")
+
+    roots = connected(_verify(_candidates(members), compared, similarity))
+    members = materialise(_undecided(_regroup(members, roots), 4), "undecided")
+    merged = connected(_compare_all(members, compared, similarity))
+    # Rows that were no root's followers so far may be new to the groups.
+    roots = materialise(_regroup(roots, merged).unionByName(merged.join(roots, "row", "left_anti")), "roots")
 
     rows = texts.drop("bands", "shingles").join(firsts, ["key1", "key2"], "left").withColumn("first", F.coalesce("first", "row"))
     roots = roots.select(F.col("row").alias("first"), "root")

@@ -64,6 +64,17 @@ def test_near_duplicates_match_all_pairs(spark):
     assert kept.count() == len(expected)
 
 
+def test_near_duplicates_in_a_large_family(spark):
+    """All documents share a passage and are 0.75 alike, but each is 0.82 alike to one other."""
+    passage = words_of(1, 90, 10**6)
+    rows = [(i, " ".join(passage + words_of(1000 + i % 200, 4, 10**6) + words_of(2000 + i, 10, 10**6))) for i in range(400)]
+    found = near_duplicates.group_near_duplicates(docs(spark, rows).select("doc_id", "text")).collect()
+    groups = defaultdict(list)
+    for row in found:
+        groups[row.group_row].append(row.doc_id)
+    assert sorted(map(sorted, groups.values())) == [[i, i + 200] for i in range(200)]
+
+
 def test_packing_round_trip(spark):
     rows = [(100 + i, " ".join(words_of(i, random.Random(i).randrange(1, 700)))) for i in range(60)] + ODD
     packed = packing.pack(docs(spark, rows), f"{VOCABULARY}.tiktoken", size=128, steps=40).collect()
