@@ -154,16 +154,24 @@ class SecretFormats:
     """Tells tokens that look like credentials from ordinary ones."""
 
     def __init__(self, credentials: list[str], ordinary: list[str]) -> None:
-        self._credential, self._ordinary = Automaton(credentials), Automaton(ordinary)
-        # Of the ordinary tokens learned from, at most one in a thousand may pass.
-        gains = sorted(map(self.gain, ordinary))
-        self.threshold = max(0.5, gains[-1 - len(gains) // 1000]) if gains else math.inf if not credentials else 0.5
+        # Every fifth credential is kept apart from learning, for a threshold that 19 in 20 new ones should pass.
+        apart, learned = credentials[::5], [c for i, c in enumerate(credentials) if i % 5]
+        self._credential = Automaton(learned or credentials)
+        while True:
+            self._ordinary = Automaton(ordinary)
+            gains = sorted(map(self.gain, apart))
+            self.threshold = max(0.0, gains[max((len(gains) + 1) // 20 - 1, 0)]) if gains else math.inf
+            # Credentials that no known form labels are among the ordinary tokens, and would hide their like.
+            rest = [token for token in ordinary if not self.is_secret(token)]
+            if len(rest) == len(ordinary):
+                break
+            ordinary = rest
 
     def gain(self, token: str) -> float:
         return self._ordinary.cost(token) - self._credential.cost(token)
 
     def is_secret(self, token: str) -> bool:
-        return self.gain(token) > self.threshold
+        return self.gain(token) >= self.threshold
 
 
 def known_secrets(text: str) -> list[tuple[int, int, str, str]]:
@@ -191,6 +199,7 @@ def learn_formats(docs: DataFrame, text_column: str = "text", sample: int = SAMP
 
     ``sample`` bounds how many distinct ones of either kind the automata learn
     from: those with the smallest hashes, so that the choice is the same each time.
+    A token that is a credential in any document is not ordinary in the others.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +213,7 @@ def learn_formats(docs: DataFrame, text_column: str = "text", sample: int = SAMP
             yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.string()), pa.array(labels, pa.bool_())], ["token", "secret"])
 
     found = docs.select(text_column).mapInArrow(label, "token string, secret boolean").where(F.length("token") <= 200)
-    labelled = materialise(found.distinct(), "labelled-tokens")
+    labelled = materialise(found.groupBy("token").agg(F.max("secret").alias("secret")), "labelled-tokens")
     chosen = {
         kind: [r.token for r in labelled.where(F.col("secret") == kind).orderBy(F.xxhash64("token"), "token").limit(sample).collect()]
         for kind in (True, False)

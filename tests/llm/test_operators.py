@@ -187,6 +187,17 @@ def test_secrets_of_known_and_learned_forms(spark):
     assert masked.where("text LIKE '%release-%'").count() == 60
 
 
+def test_secrets_without_a_known_form(spark):
+    """Credentials made up for the test: 100 labelled ones, of which 20 stand bare elsewhere too, and 20 only bare ones."""
+    rng = random.Random(4)
+    tokens = ["".join(rng.choice("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz") for _ in range(32)) for _ in range(120)]
+    rows = [(i, f"password={t} for release-{i}.2024") for i, t in enumerate(tokens[:100])]
+    rows += [(200 + i, f"use {t} for order-number-{i}") for i, t in enumerate(tokens[80:])]
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(docs(spark, rows)).collect()}
+    assert sum(masked[200 + i] == f"use [secret] for order-number-{i}" for i in range(40)) >= 36
+    assert all(masked[i] == f"[secret] for release-{i}.2024" for i in range(100))
+
+
 def test_quality_rules_count_and_learn(spark):
     line = " ".join(words_of(5, 12))
     rows = [(i, " ".join(words_of(i, 40))) for i in range(200)] + [(300 + i, "# ".join(words_of(i, 40))) for i in range(100)]
