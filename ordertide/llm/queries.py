@@ -7,10 +7,33 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import compression, decontamination, licences, near_duplicates, packing, personal_data, quality_rules, secrets, sharding, token_counts
+from ordertide.llm import (
+    collocations,
+    compression,
+    decontamination,
+    licences,
+    merkle,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_rules,
+    secrets,
+    sharding,
+    token_counts,
+    url_filters,
+)
 from ordertide.llm.tables import materialise
 from ordertide.sources.tables import read_table
 
+#: Which pages to take, as (verdict, host, beginning of the path).
+PAGE_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
 
 def rank_file() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
@@ -122,3 +145,34 @@ def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = [_count_kind("known", kind) for kind in personal_data.PATTERNS]
     spans = F.concat("known", "learned")
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("known")), 256).alias("base_sha256"), _listed(spans).alias("spans"))
+
+
+def judge_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every page its host and path, the rule that fits it best, and whether to take it."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
+    judged = url_filters.judge_urls(pages, url_filters.rule_table(spark, PAGE_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_word")
+
+
+def prove_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The digests of every document and its groups, and whether tampering with a third of the texts shows.
+
+    The tampered texts, chosen by a checksum of ``doc_id``, have lower-case
+    letters only.  ``verified`` tells whether the text at hand, with the
+    digests of the others, still leads to the root.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tampered = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0) & (lower != F.col("text"))
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = merkle.row_digest(*others, F.col("text"))
+    rows = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(tampered, merkle.row_digest(*others, lower)).alias("tampered"))
+    proven = merkle.build_manifest(rows, "leaf", "lang", "doc_id")
+    folded = merkle.fold(F.coalesce("tampered", "leaf"), F.col("path")).alias("folded_root")
+    proven = proven.select("doc_id", "leaf", "subroot", "root", merkle.siblings_digest(F.col("path")).alias("proof_sha256"), folded)
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def find_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of every language whose words stand together most strongly."""
+    return collocations.find_collocations(read_table(spark, sf_dir, "documents"))

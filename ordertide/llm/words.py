@@ -16,9 +16,18 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
+#: Bytes that end a phrase.
+PHRASE_ENDS = b".,;:!?\n\v\f\r"
+
+
 def _bytes_of(keep: str) -> np.ndarray:
     """For each byte value, the byte to hash, or 0 where it ends a word."""
     table = np.arange(256, dtype=np.uint8)
+    if keep == "phrases":
+        table[0x41:0x5B] += 0x20
+        table[[0x20, 0x09, *PHRASE_ENDS]] = 0
+        table[0] = 0xFF  # no byte of UTF-8 text
+        return table
     if keep != "plain":
         table[0] = 1
         table[[0x20, *(range(0x09, 0x0E) if keep == "spaced" else ())]] = 0
@@ -32,7 +41,8 @@ def _bytes_of(keep: str) -> np.ndarray:
 #: "spaced": runs of anything but white space, as written.
 #: "between spaces": runs of anything but the space itself, as written.
 #: "plain": runs of digits, letters and non-ASCII characters, A-Z lower-cased.
-_TABLES = {kind: _bytes_of(kind) for kind in ("spaced", "between spaces", "plain")}
+#: "phrases": runs of anything but spaces, tabs and ``PHRASE_ENDS``, A-Z lower-cased.
+_TABLES = {kind: _bytes_of(kind) for kind in ("spaced", "between spaces", "plain", "phrases")}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
