@@ -9,7 +9,7 @@ count is bounded by the number of states, so the per-region tables are tiny.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.lists import json_text_to_array
@@ -340,3 +340,31 @@ def review_response_times(basis: DataFrame, reviews: DataFrame) -> DataFrame:
         F.count("*").alias("reviews"),
         (F.sum("answer_hours") / F.count("answer_hours")).alias("mean_answer_hours"),
     )
+
+
+def fulfilment_by_region(headers: DataFrame, order_regions: DataFrame) -> DataFrame:
+    """Orders per region that were approved, handed over and delivered, and the mean days of each step.
+
+    A mean covers the orders that have both times, the second not before the first.
+    """
+    steps = ["order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"]
+    reached = [F.count(c).alias(name) for c, name in zip(steps[1:], ("approved", "handed_over", "delivered"), strict=True)]
+
+    def mean_days(start: str, end: str) -> Column:
+        micros = F.unix_micros(F.col(end).cast("timestamp")) - F.unix_micros(F.col(start).cast("timestamp"))
+        return F.avg(F.when(micros >= 0, micros / 86_400_000_000))
+
+    names = ("approval_days", "handover_days", "transit_days")
+    means = [mean_days(a, b).alias(name) for a, b, name in zip(steps, steps[1:], names, strict=False)]
+    return headers.join(order_regions, "order_id").groupBy("region").agg(F.count("*").alias("orders"), *reached, *means)
+
+
+def region_month_trend(basis: DataFrame, months: DataFrame) -> DataFrame:
+    """Orders, mean days and mean score per region and the ``month`` that ``months`` gives for each order."""
+    counted = basis.where(F.col("region").isNotNull() & (F.col("hours") >= 0)).join(months, "order_id")
+    return counted.groupBy("region", "month").agg(
+        F.count("*").alias("orders"),
+        (F.sum("hours") / F.count("*") / 24).alias("mean_days"),
+        F.count("score").alias("reviewed_orders"),
+        F.avg("score").alias("mean_score"),
+    )

@@ -9,7 +9,8 @@ from ordertide.operators.categories import clean_category_names, translate_categ
 from ordertide.operators.categories import untranslated_categories as untranslated
 from ordertide.operators.curate import curate, null_counts_by_column
 from ordertide.operators.fact_grain import fact_order_grain as order_grain
-from ordertide.operators.regions import order_review_scores
+from ordertide.operators.forecast import forecast_delivery, orders_at_purchase
+from ordertide.operators.regions import order_review_scores, seller_region_dimension
 from ordertide.operators.risk_model import fit_and_score, order_timing_features
 from ordertide.sources.tables import read_table
 from ordertide.workspace import new_run_dir
@@ -105,3 +106,16 @@ def low_review_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("_train", F.lower(F.substring("order_id", 1, 1)).isin(*list("0123456789ab")))
     )
     return fit_and_score(examples, "_train")
+
+
+def delivery_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast delivery hours of held-out orders from what is known at purchase.
+
+    Orders whose id starts with a hex digit 0-b train the model; the others are scored.
+    """
+    train = F.substring("order_id", 1, 1).isin(*list("0123456789abAB"))
+    orders = orders_at_purchase(curate(read_table(spark, data_dir, "order_staging"))).withColumn("in_training", train)
+    path = f"{new_run_dir(spark, 'forecast')}/orders"
+    orders.write.parquet(path)
+    sellers = seller_region_dimension(read_table(spark, data_dir, "sellers"), read_table(spark, data_dir, "states"))
+    return forecast_delivery(spark.read.parquet(path), "in_training", sellers, read_table(spark, data_dir, "products"))

@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.operators.collect import decode_envelopes, redelivered_records, rows_to_add, staging_rows
-from ordertide.operators.collect import batch_counts, stored_keys_that_can_collide
+from ordertide.operators.collect import LOG_DATE, batch_counts, stored_keys_that_can_collide
 from ordertide.operators.collect import message_rejects as rejects_of
 from ordertide.operators.dedupe import anti_join_keys, first_per_key
 from ordertide.operators.ranking import global_positions
 from ordertide.plans.incremental import materialise
 from ordertide.schemas import RECORD_KEY, STAGED_COLUMNS
-from ordertide.sources.tables import read_table
+from ordertide.sources.tables import is_missing_path, read_table
 from ordertide.workspace import new_run_dir
 
 MAX_MESSAGES_PER_RUN = 10_000
 
+_KEY_SCHEMA = "order_id string, order_item_id int, payment_sequential int, log_time timestamp_ntz"
+
 
 def _latest_publish_time(messages: DataFrame) -> datetime:
     """Default load time of a run: when its newest message was published (UTC wall time)."""
@@ -30,18 +32,15 @@ def _latest_publish_time(messages: DataFrame) -> datetime:
 
 def _stored_keys(spark: SparkSession, existing_staging: DataFrame | None, target: str) -> DataFrame | None:
     """Record keys already stored: the given staging table plus what earlier runs appended to ``target``."""
-    parts = [] if existing_staging is None else [existing_staging.select(*RECORD_KEY)]
+    given = None if existing_staging is None else existing_staging.select(*RECORD_KEY, F.to_date("log_time").alias(LOG_DATE))
     try:
-        parts.append(spark.read.parquet(target).select(*RECORD_KEY))
-    except Exception as exc:  # nothing appended yet
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-    if not parts:
-        return None
-    keys = parts[0]
-    for p in parts[1:]:
-        keys = keys.unionByName(p)
-    return keys
+        # With its schema given, a folder that no run has added a row to is an empty table.
+        appended = spark.read.schema(f"{_KEY_SCHEMA}, {LOG_DATE} date").parquet(target).select(*RECORD_KEY, LOG_DATE)
+    except Exception as error:
+        if is_missing_path(error):
+            return given
+        raise
+    return appended if given is None else given.unionByName(appended)
 
 
 def run_collection(
@@ -64,11 +63,10 @@ def run_collection(
     added = rows_to_add(staging_rows(decoded, load_time), stored_keys)
     added_path = f"{root}/added"
     added.write.mode("overwrite").parquet(added_path)
-    stored = spark.read.parquet(added_path)
-    # Staging is partitioned by load day, so cursor reads prune to their range.
-    stored.withColumn("load_date", F.to_date("timestamp")).write.mode("append").partitionBy("load_date").parquet(
-        f"{root}/staging"
-    )
+    stored = spark.read.schema(added.schema).parquet(added_path)
+    # Cursor reads take the load days of their range, and the search for stored keys the log days of its batch.
+    dated = stored.withColumns({"load_date": F.to_date("timestamp"), LOG_DATE: F.to_date("log_time")})
+    dated.write.mode("append").partitionBy("load_date", LOG_DATE).parquet(f"{root}/staging")
     counts = batch_counts(decoded).first()
     return {"fetched": counts.fetched, "failed": counts.failed, "added": stored.count(), "rows": stored}
 

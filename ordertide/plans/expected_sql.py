@@ -491,6 +491,34 @@ SELECT seller_id, CAST(count(*) AS BIGINT) AS orders, CAST(count(*) FILTER (WHER
        count(*) FILTER (WHERE late) / count(*) AS late_share, CAST(sum(hours) AS DOUBLE) / count(*) / 24 AS mean_days
 FROM rows GROUP BY seller_id"""
 
+WAREHOUSE_FACT_SQL = f"""WITH {CURATED_FACT_CTES}
+SELECT CAST("timestamp" AS DATE) AS load_date, {FACT_COLUMN_LIST} FROM fact"""
+
+REGION_MONTH_TREND_SQL = f"""WITH {REGION_BASIS_CTES},
+months AS (
+  SELECT order_id, CAST(date_trunc('month', min(order_purchase_timestamp)) AS DATE) AS month FROM fact GROUP BY order_id
+)
+SELECT region, month, count(*) AS orders, CAST(sum(hours) AS DOUBLE) / count(*) / 24 AS mean_days,
+       count(score) AS reviewed_orders, avg(score) AS mean_score
+FROM counted JOIN months USING (order_id)
+GROUP BY region, month"""
+
+FULFILMENT_BY_REGION_SQL = f"""WITH {SELLER_REGIONS_CTE},
+places AS (SELECT DISTINCT order_id, region FROM order_lines JOIN seller_regions USING (seller_id) WHERE region IS NOT NULL),
+steps AS (
+  SELECT region, h.*,
+         epoch_us(order_approved_at) - epoch_us(order_purchase_timestamp) AS approval,
+         epoch_us(order_delivered_carrier_date) - epoch_us(order_approved_at) AS handover,
+         epoch_us(order_delivered_customer_date) - epoch_us(order_delivered_carrier_date) AS transit
+  FROM order_headers h JOIN places USING (order_id)
+)
+SELECT region, count(*) AS orders, count(order_approved_at) AS approved, count(order_delivered_carrier_date) AS handed_over,
+       count(order_delivered_customer_date) AS delivered,
+       avg(approval) FILTER (approval >= 0) / 86400e6 AS approval_days,
+       avg(handover) FILTER (handover >= 0) / 86400e6 AS handover_days,
+       avg(transit) FILTER (transit >= 0) / 86400e6 AS transit_days
+FROM steps GROUP BY region"""
+
 REVIEW_RESPONSE_TIMES_SQL = f"""WITH {REGION_BASIS_CTES},
 reviews AS (
   SELECT order_id,
@@ -502,6 +530,9 @@ FROM (SELECT DISTINCT order_id, region FROM counted) c JOIN reviews r ON c.order
 GROUP BY c.region"""
 
 QUERIES: dict[str, str] = {
+    "append_fact_to_warehouse": WAREHOUSE_FACT_SQL,
+    "region_month_trend": REGION_MONTH_TREND_SQL,
+    "fulfilment_by_region": FULFILMENT_BY_REGION_SQL,
     "curation_gate": CURATION_GATE_SQL,
     "staging_high_water_mark": STAGING_HIGH_WATER_MARK_SQL,
     "staging_rows_after_cursor": STAGING_ROWS_AFTER_CURSOR_SQL,

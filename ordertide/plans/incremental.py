@@ -49,9 +49,10 @@ def read_fact(spark: SparkSession, sink: FolderSink) -> DataFrame:
 
 
 def curate_first_complete(staging: DataFrame) -> DataFrame:
-    """Fact rows, one for each ack id: of its rows that survive curation, the one with the smallest id."""
+    """Fact rows and their staging ``id``, one for each ack id: of its rows that survive curation, the one with the smallest id."""
+    # Curation drops the id itself.
     prepared = prepare_fact_columns(staging.withColumn("_first", F.col("id")), keep=("_first",))
-    return first_per_key(drop_incomplete_rows(prepared), ["ack_id"], [F.col("_first")]).drop("_first")
+    return first_per_key(drop_incomplete_rows(prepared), ["ack_id"], [F.col("_first")]).withColumnRenamed("_first", "id")
 
 
 class IncrementalCuration:
@@ -87,38 +88,57 @@ class IncrementalCuration:
         first reduced to one row per new ack id.  The intent is recorded
         before the sinks are written and the commit after; nothing is written
         to the sinks or the log when the slice is empty.
+
+        Look-back runs also replace stored rows whose ack id turns up again
+        with a smaller staging id, so the fact doesn't depend on load order.
         """
         pending = self.log.pending()
         batch = pending if pending is not None else self.next_batch(until, after)
         low = batch.after - lookback if lookback is not None else batch.after
         raw = rows_between(staging, LOAD_TIME, low, batch.until)
+        summary = {"batch_id": batch.batch_id, "after": batch.after, "until": batch.until}
+        if raw.isEmpty():
+            if pending is not None:
+                self.log.commit(Batch(batch.batch_id, batch.after, batch.until, batch.after, 0))
+            return {**summary, "cursor": batch.after, "rows": 0, "written": False}
+        first_copies = None
         if skip_existing_acks:
             stats = raw.agg(F.max(LOAD_TIME).alias("cursor"), F.count(F.lit(1)).alias("rows")).first()
-            candidates = raw
+            first_copies = materialise(self.spark, curate_first_complete(raw), f"{self.root}/batches/batch_id={batch.batch_id}")
+            stored = first_copies
             # A retry must take the batch's own rows again, for the sink that misses them.
             stored_fact = self.stored_fact_or_none(except_batch=batch.batch_id)
             if stored_fact is not None:
-                candidates = anti_join_keys(candidates, stored_fact, ["ack_id"], null_safe=False)
-            stored = materialise(self.spark, curate_first_complete(candidates), f"{self.root}/batches/batch_id={batch.batch_id}")
+                new = anti_join_keys(first_copies, stored_fact, ["ack_id"], null_safe=False)
+                stored = materialise(self.spark, new, f"{self.root}/new/batch_id={batch.batch_id}")
         else:
             prepared = prepare_fact_columns(raw)
             flagged = prepared.withColumn("_complete", is_complete(prepared))
             copy = materialise(self.spark, flagged, f"{self.root}/batches/batch_id={batch.batch_id}")
             stats = copy.agg(F.max(LOAD_TIME).alias("cursor"), F.count(F.lit(1)).alias("rows")).first()
             stored = copy.where(F.col("_complete")).drop("_complete")
-        summary = {"batch_id": batch.batch_id, "after": batch.after, "until": batch.until}
-        if not stats["rows"]:
-            if pending is not None:
-                self.log.commit(Batch(batch.batch_id, batch.after, batch.until, batch.after, 0))
-            return {**summary, "cursor": batch.after, "rows": 0, "written": False}
         next_cursor = max(stats["cursor"], batch.after)
         if pending is None:
             self.log.record_intent(batch)
         write_fanout(stored, self.sinks, batch.batch_id)
+        if first_copies is not None:
+            for sink in self.sinks:
+                self._replace_later_copies(sink, first_copies, batch.batch_id)
         rows = stored.count()
         self.log.commit(Batch(batch.batch_id, batch.after, batch.until, next_cursor, rows))
         return {**summary, "cursor": next_cursor, "rows": rows, "written": True}
 
+    def _replace_later_copies(self, sink: FolderSink, rows: DataFrame, batch_id: int) -> None:
+        """Where another batch stored an ack id from a greater staging id, put the row of ``rows`` in its place."""
+        earlier = sink.read(self.spark).where(F.col("batch_id") != batch_id)
+        better = rows.alias("new").join(earlier.select("ack_id", "id", "batch_id").alias("old"), "ack_id").where("new.id < old.id")
+        better = materialise(self.spark, better.select("new.*", "old.batch_id"), f"{self.root}/replaced/{sink.name}/{batch_id}")
+        for (changed,) in better.select("batch_id").distinct().collect():
+            own = better.where(F.col("batch_id") == changed)
+            kept = earlier.where(F.col("batch_id") == changed).join(own.select("ack_id"), "ack_id", "left_anti")
+            merged = materialise(self.spark, kept.unionByName(own).drop("batch_id"), f"{self.root}/merged/{sink.name}/{batch_id}-{changed}")
+            sink.write_batch(merged, changed)
+
     def stored_fact_or_none(self, except_batch: int = -1) -> DataFrame | None:
         try:
             return self.sinks[0].read(self.spark).where(F.col("batch_id") != except_batch).select(*FACT_COLUMNS)
@@ -196,14 +216,13 @@ def backfill_staging_range(
         (F.col("publish_time") > utc_instant(after)) & (F.col("publish_time") <= utc_instant(until))
     )
     sinks = fact_sinks(root)
-    if existing_fact is None:
-        existing_fact = IncrementalCuration(spark, root, sinks).stored_fact_or_none(except_batch=batch.batch_id)
-    if existing_fact is not None:
-        in_range = anti_join_keys(in_range, existing_fact, ["ack_id"], null_safe=False)
+    for fact in (existing_fact, IncrementalCuration(spark, root, sinks).stored_fact_or_none(except_batch=batch.batch_id)):
+        if fact is not None:
+            in_range = anti_join_keys(in_range, fact, ["ack_id"], null_safe=False)
     stored = materialise(spark, curate_first_complete(in_range), f"{root}/batches/batch_id={batch.batch_id}")
     write_fanout(stored, sinks, batch.batch_id)
     log.commit(Batch(batch.batch_id, after, until, until, None))
-    return stored
+    return stored.select(*FACT_COLUMNS)
 
 
 def five_minute_window_end(ts):

@@ -8,8 +8,10 @@ once and reuses that partitioning for the per-order reductions and joins.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordertide.operators import reports as ops
+from ordertide.operators.complaints import complaint_words, regions_of_orders
 from ordertide.operators.curate import curate
 from ordertide.operators.regions import order_region_basis, order_review_scores, seller_region_dimension
 from ordertide.sources.tables import read_table
@@ -157,3 +159,25 @@ def seller_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller region: reviews of curated orders and mean hours from review creation to answer."""
     return ops.review_response_times(region_basis(spark, data_dir, with_reviews=False), read_table(spark, data_dir, "order_reviews"))
+
+
+def order_line_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of the marketplace source with each different region of their sellers."""
+    return regions_of_orders(read_table(spark, data_dir, "order_lines"), seller_regions(spark, data_dir))
+
+
+def complaint_words_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words per seller region that set its bad reviews apart from the others."""
+    return complaint_words(read_table(spark, data_dir, "order_reviews"), order_line_regions(spark, data_dir))
+
+
+def fulfilment_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller region, how many orders reach each step of fulfilment, and the mean days between steps."""
+    return ops.fulfilment_by_region(read_table(spark, data_dir, "order_headers"), order_line_regions(spark, data_dir))
+
+
+def region_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, mean delivery days and mean review score per seller region and month of purchase."""
+    fact = curated_fact(spark, data_dir)
+    months = fact.groupBy("order_id").agg(F.trunc(F.min("order_purchase_timestamp"), "month").alias("month"))
+    return ops.region_month_trend(region_basis(spark, data_dir), months)

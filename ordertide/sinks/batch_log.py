@@ -98,7 +98,10 @@ class BatchLog:
         self._append("intents", [batch])
 
     def commit_frame(self, df) -> None:
-        """Append commit records computed by Spark (columns batch_id, after, until, cursor, rows)."""
+        """Append commit records computed by Spark (columns batch_id, after, until, cursor, rows), each batch once."""
+        committed = self._frame("commits")
+        if committed is not None:
+            df = df.join(committed.select("batch_id").distinct(), "batch_id", "left_anti")
         out = df.select(
             *[df[f.name].cast(f.dataType).alias(f.name) for f in _SCHEMA.fields if f.name != "recorded_at"]
         ).withColumn("recorded_at", F.localtimestamp())

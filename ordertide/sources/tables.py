@@ -11,3 +11,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def is_missing_path(error: Exception) -> bool:
+    """Whether a read failed because nothing was stored there yet."""
+    return any(text in str(error) for text in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordertide.operators.collect import decode_envelopes, rows_to_add, staging_rows
+from ordertide.operators.collect import LOG_DATE, decode_envelopes, rows_to_add, staging_rows
 from ordertide.operators.curate import curate
 from ordertide.operators.cursor import DEFAULT_CURSOR
 from ordertide.operators.records import validate_orders
@@ -91,9 +91,10 @@ def start_collect_messages(
         # replaced, because computing them reads staging.
         pending = f"{root}/pending/batch_id={batch_id}"
         added.write.mode("overwrite").parquet(pending)
-        spark.read.parquet(pending).withColumn("batch_id", F.lit(batch_id)).write.option(
+        stored = spark.read.schema(added.schema).parquet(pending)
+        stored.withColumns({"batch_id": F.lit(batch_id), LOG_DATE: F.to_date("log_time")}).write.option(
             "partitionOverwriteMode", "dynamic"
-        ).mode("overwrite").partitionBy("batch_id").parquet(staging_path)
+        ).mode("overwrite").partitionBy("batch_id", LOG_DATE).parquet(staging_path)
 
     writer = messages.writeStream.foreachBatch(collect).option("checkpointLocation", f"{root}/checkpoint")
     return _trigger(writer, processing_time).start()

@@ -5,7 +5,9 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from ordertide.functions.lists import parse_brace_list
 from ordertide.plans import ingest
 from ordertide.schemas import EXTRACT_FIELDS, INT_FIELDS, MONEY_FIELDS, TIME_FIELDS
 from ordertide.sources.tables import read_table
@@ -38,14 +40,6 @@ def parse_amount(text):
     return Decimal(text).quantize(Decimal("0.01"))
 
 
-def seller_items(text):
-    """Items of a braced list, found as runs between commas by a pattern."""
-    inner = re.fullmatch(r"\{(.*)\}", text or "", re.DOTALL)
-    if inner is None or not inner[1].strip(WS):
-        return []
-    return [item.strip(WS) for item in re.findall(r"(?:^|,)([^,]*)", inner[1])]
-
-
 def parse_array_literal(text):
     """A one-dimensional array literal, or None when malformed."""
     if text is None:
@@ -125,12 +119,32 @@ def python_load(row):
     typed["product_id"] = parse_array_literal(f["product_id"])
     if typed["product_id"] is None:
         return "product_id", None
-    typed["seller_ids"] = seller_items(f["seller_ids"])
+    # The export's seller ids are 32 hex digits each; test_seller_lists has the other forms.
+    typed["seller_ids"] = re.findall("[0-9a-f]{32}", f["seller_ids"]) if (f["seller_ids"] or "")[-1:] == "}" else []
     for c in ("order_id", "customer_id", "order_status", "payment_type"):
         typed[c] = f[c]
     return None, typed
 
 
+SELLER_LISTS = {
+    "{a}": ["a"],
+    "{a, b}": ["a", "b"],
+    "{ a ,\tb}": ["a", "b"],
+    "{a,}": ["a", ""],
+    '{"a, b"}': ['"a', 'b"'],
+    "{}": [],
+    "{ }": [],
+    "": [],
+    "a, b": [],
+    "{a": [],
+}
+
+
+def test_seller_lists(spark):
+    texts = spark.createDataFrame([(text,) for text in [*SELLER_LISTS, None]], "text string")
+    assert [r[0] for r in texts.select(parse_brace_list(F.col("text"))).collect()] == [*SELLER_LISTS.values(), []]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_loaded_rows_and_rejects_match_a_python_parser(spark, data_root, folder, work_dir):
     data = f"{data_root}/{folder}"
