@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordertide.llm.screens import frequent_cells, passes
 from ordertide.llm.tables import materialise
 from ordertide.llm.words import PHRASE_ENDS, hash_words, mix, slices, text_bytes
 
@@ -27,13 +28,6 @@ LEAST_COUNT = 10
 #: A phrase is covered by a longer one with at least this share of its occurrences, in percent.
 COVER_PERCENT = 50
 TOP = 2000
-#: Word pairs are screened in a bitmap of this many bits, held by every task: 16 MB at any size of the corpus.
-SCREEN_BITS = 27
-#: Before, each pair counts in one of 2 ** 32 cells.  A task counts one group of 2 ** CELL_BITS cells after the other.
-CELL_BITS = 22
-GROUP_BITS = 32 - CELL_BITS
-#: Pairs that are counted together before the shuffle.
-PACKED_PAIRS = 4_000_000
 
 
 class _Slice:
@@ -76,65 +70,9 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
             yield _Slice(part.column("text"), part.column("lang"))
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """32-bit numbers with all their first bytes together, then all second ones, and so on, which compress well."""
-    return np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
-
-
-def _numbers(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
-
-
-def _packed(cells: np.ndarray) -> pa.RecordBatch:
-    """How often each cell occurs, in one row for each group of cells."""
-    cells, counts = np.unique(cells, return_counts=True)
-    edges = np.searchsorted(cells, np.arange(1, 1 << GROUP_BITS, dtype=np.uint32) << np.uint32(CELL_BITS))
-    groups = [_planes(x) for x in np.split(cells & np.uint32((1 << CELL_BITS) - 1), edges)], [_planes(x) for x in np.split(counts, edges)]
-    return pa.RecordBatch.from_arrays([pa.array(np.arange(1 << GROUP_BITS, dtype=np.int32)), *map(pa.array, groups)], ["group", "cells", "counts"])
-
-
-def _screened(group: int, counts: np.ndarray, least: int) -> pa.RecordBatch:
-    """The bits of a group's frequent cells in the screen, by their 64-bit word."""
-    bits = ((group << CELL_BITS) + np.flatnonzero(counts >= least)) & ((1 << SCREEN_BITS) - 1)
-    at, first = np.unique(bits >> 6, return_index=True)
-    words = np.bitwise_or.reduceat(np.uint64(1) << (bits & 63).astype(np.uint64), first) if len(at) else np.zeros(0, np.uint64)
-    return pa.RecordBatch.from_arrays([pa.array(at), pa.array(words.view(np.int64))], ["at", "bits"])
-
-
-def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of the cells of all word pairs that occur ``least`` times or more; a few others may share their cells."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.uint32)]
-        for part in _slices(batches):
-            held.append(part.pair_cells()[part.followed])
-            if sum(map(len, held)) >= PACKED_PAIRS:
-                yield _packed(np.concatenate(held))
-                held = held[:1]
-        yield _packed(np.concatenate(held))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, current = np.zeros(1 << CELL_BITS, np.uint32), -1
-        for batch in batches:
-            for group, cells, added in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if group != current:
-                    yield _screened(current, counts, least)
-                    counts[:], current = 0, group
-                cells = _numbers(cells)
-                counts[cells] = np.minimum(counts[cells] + _numbers(added), np.uint32(1 << 31))
-        yield _screened(current, counts, least)
-
-    groups = texts.mapInArrow(count, "group int, cells binary, counts binary").where(F.octet_length("cells") > 0)
-    bits = groups.repartition("group").sortWithinPartitions("group").mapInArrow(add, "at long, bits long")
-    rows = bits.groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
-    screen = np.zeros(1 << (SCREEN_BITS - 6), np.uint64)
-    screen[rows.column("at").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
-    return screen
-
-
 def _count_phrases(texts: DataFrame, least: int) -> DataFrame:
     """Phrases of one to three words with ``least`` occurrences or more, by language; all words count for the empty phrase."""
-    screen = texts.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, least))
+    screen = frequent_cells(texts, lambda batches: (part.pair_cells()[part.followed] for part in _slices(batches)), least)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = screen.value
@@ -149,9 +87,7 @@ def _count_phrases(texts: DataFrame, least: int) -> DataFrame:
             yield _phrases(part.languages, pa.array([""] * len(totals), pa.large_string()), totals)
             yield _phrases(part.languages.take(pa.array(part.language[at])), words.take(pa.array(at)), counts)
 
-            cells = part.pair_cells()
-            bits = frequent[(cells & np.uint32((1 << SCREEN_BITS) - 1)) >> np.uint32(6)] >> (cells & np.uint32(63)).astype(np.uint64)
-            pair = part.followed & ((bits & np.uint64(1)) == 1)
+            pair = part.followed & passes(frequent, part.pair_cells())
             begins = np.flatnonzero(pair)
             _, at, codes, counts = np.unique(code[begins] * n + code[begins + 1], return_index=True, return_inverse=True, return_counts=True)
             yield _phrases(*_joined(part, words, begins[at], 2), counts)

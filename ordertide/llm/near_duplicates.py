@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordertide.llm.screens import frequent_cells, passes
 from ordertide.llm.tables import free_name, materialise
 from ordertide.llm.words import Words, hash_words, mix, slices
 
@@ -177,6 +178,37 @@ def _undecided(members: DataFrame, least: int) -> DataFrame:
     return members.join(buckets.where((F.col("r") != F.col("s")) & (F.col("n") >= least)).select("band", "key"), ["band", "key"], "left_semi")
 
 
+def _in_shared_buckets(texts: DataFrame) -> DataFrame:
+    """A row for each text and band, without nearly all buckets that hold one text only."""
+    keys = texts.select("bands")
+    shared = frequent_cells(keys, lambda batches: (_cells(batch.column(0).flatten()) for batch in batches), 2)
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column("bands").flatten()
+            at = np.flatnonzero(passes(shared.value, _cells(found)))
+            rows = batch.column("row").take(pa.array(at // BANDS))
+            columns = [rows, rows, batch.column("size").take(pa.array(at // BANDS)), pa.array((at % BANDS).astype(np.int32)), found.take(pa.array(at))]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "root", "size", "band", "key"])
+
+    return texts.mapInArrow(explode, "row long, root long, size long, band int, key long")
+
+
+def _cells(keys: pa.Array) -> np.ndarray:
+    return (mix(keys.to_numpy(zero_copy_only=False).view(np.uint64)) >> np.uint64(32)).astype(np.uint32)
+
+
+def _only_rows(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The texts whose ``row`` is among ``rows``; most others are left out before the join shuffles texts."""
+    wanted = frequent_cells(rows, lambda batches: (_cells(batch.column(0)) for batch in batches), 1)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(wanted.value, _cells(batch.column("row")))))
+
+    return texts.mapInArrow(keep, texts.schema).join(rows, "row", "left_semi")
+
+
 def _candidates(members: DataFrame) -> DataFrame:
     """Pairs of rows (x, y) of different groups (a, b) to verify: each member of a bucket with two others.
 
@@ -257,11 +289,12 @@ def group_near_duplicates(docs: DataFrame, text_column: str = "text", similarity
     texts = materialise(_sketch(docs, text_column).withColumn("row", F.monotonically_increasing_id()), "sketches")
     worded = texts.where(F.octet_length("shingles") > 0)
     firsts = materialise(worded.groupBy("key1", "key2").agg(F.min("row").alias("first")), "distinct-texts")
-    distinct = texts.join(firsts.select(F.col("first").alias("row")), "row", "left_semi")
+    # Only the size of the shingles takes part in the join, not they themselves.
     size = F.greatest(F.octet_length("shingles"), F.lit(PART_BYTES // PART_ROWS)).cast("long")
-    members = distinct.select("row", F.col("row").alias("root"), size.alias("size"), F.posexplode("bands").alias("band", "key"))
-    members = materialise(_undecided(materialise(members, "bands"), 2), "undecided")
-    compared = materialise(texts.select("row", "bands", "shingles").join(members.select("row").distinct(), "row", "left_semi"), "compared")
+    sized = worded.select("row", "bands", size.alias("size"))
+    distinct = materialise(sized.join(firsts.select(F.col("first").alias("row")), "row", "left_semi"), "distinct-bands")
+    members = materialise(_undecided(_in_shared_buckets(distinct), 2), "undecided")
+    compared = materialise(_only_rows(texts.select("row", "bands", "shingles"), members.select("row").distinct()), "compared")
 
     roots = connected(_verify(_candidates(members), compared, similarity))
     members = materialise(_undecided(_regroup(members, roots), 4), "undecided")
