@@ -4,9 +4,9 @@ From credentials of known forms, grammar inference learns what credentials
 look like: their characters' classes make a prefix tree, whose states are
 merged where the continuations seen from them could be the same by chance.
 The result is a probabilistic automaton.  Another one, learned from ordinary
-tokens, is its opponent.  Every token of a text that has a digit is a
-candidate, and counts as a secret if the first automaton explains it much
-better than the second.
+tokens, is its opponent.  Every long enough token of a text is a candidate,
+and counts as a secret if the first automaton explains it much better than the
+second.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import math
 import re
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,14 +36,17 @@ FORMS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
-#: Credentials, and ordinary tokens, that the automata learn from at most.
+#: Credentials, ordinary tokens with a digit, and others, that the automata learn from at most.
 SAMPLE = 1000
+#: Longest token that they learn from; longer ones are judged too.
+LEARNED_CHARS = 200
 #: Least length of a candidate.
 TOKEN_CHARS = 12
 #: How unlikely (per test) a difference must be by chance before two states stay apart.
 ALPHA = 0.05
 
-_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z+/_.=-]*[0-9][A-Za-z0-9+/_.=-]*")
+_TOKEN = re.compile(rf"[A-Za-z0-9+/_.=-]{{{TOKEN_CHARS},}}")
+_SIGNS = "+/_.=-"
 _CLASSES = {
     **dict.fromkeys("0123456789", "d"),
     **dict.fromkeys("abcdef", "x"),
@@ -188,17 +192,22 @@ def known_secrets(text: str) -> list[tuple[int, int, str, str]]:
 
 
 def _candidates(text: str, known: list[tuple[int, int, str, str]]) -> Iterator[re.Match]:
-    """Tokens with a digit that no known secret overlaps."""
+    """Tokens with a letter or digit that no known secret overlaps; both lists are sorted and walked together."""
+    at, covered = 0, 0
     for token in _TOKEN.finditer(text):
-        if token.end() - token.start() >= TOKEN_CHARS and not any(a < token.end() and token.start() < b for a, _, b, _ in known):
+        while at < len(known) and known[at][0] < token.end():
+            covered, at = max(covered, known[at][2]), at + 1
+        if covered <= token.start() and token.group().strip(_SIGNS):
             yield token
 
 
-def learn_formats(docs: DataFrame, text_column: str = "text", sample: int = SAMPLE) -> SecretFormats:
-    """Learn from the credentials of known forms in all documents, and from the other tokens with a digit.
+def learn_formats(docs: DataFrame, text_column: str = "text", sample: int = SAMPLE, longest: int = LEARNED_CHARS) -> SecretFormats:
+    """Learn from the credentials of known forms in all documents, and from the other tokens.
 
-    ``sample`` bounds how many distinct ones of either kind the automata learn
-    from: those with the smallest hashes, so that the choice is the same each time.
+    ``sample`` bounds how many different credentials, ordinary tokens with a
+    digit, and ordinary tokens without one the automata learn from: those with
+    the smallest hashes, so that the choice is the same each time.  Tokens of
+    more than ``longest`` characters are not learned from, but judged.
     A token that is a credential in any document is not ordinary in the others.
     """
 
@@ -212,13 +221,14 @@ def learn_formats(docs: DataFrame, text_column: str = "text", sample: int = SAMP
             tokens, labels = zip(*rows, strict=True) if rows else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.string()), pa.array(labels, pa.bool_())], ["token", "secret"])
 
-    found = docs.select(text_column).mapInArrow(label, "token string, secret boolean").where(F.length("token") <= 200)
+    found = docs.select(text_column).mapInArrow(label, "token string, secret boolean").where(F.length("token") <= longest)
     labelled = materialise(found.groupBy("token").agg(F.max("secret").alias("secret")), "labelled-tokens")
-    chosen = {
-        kind: [r.token for r in labelled.where(F.col("secret") == kind).orderBy(F.xxhash64("token"), "token").limit(sample).collect()]
-        for kind in (True, False)
-    }
-    return SecretFormats(chosen[True], chosen[False])
+    digit = F.col("token").rlike("[0-9]")
+    credentials, numbered, plain = (
+        [r.token for r in labelled.where(kind).orderBy(F.xxhash64("token"), "token").limit(sample).collect()]
+        for kind in (F.col("secret"), ~F.col("secret") & digit, ~F.col("secret") & ~digit)
+    )
+    return SecretFormats(credentials, numbered + plain)
 
 
 def find_secrets(
@@ -237,12 +247,12 @@ def find_secrets(
     kinds = [*FORMS, "learned"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learned = shared.value
+        learned = lru_cache(maxsize=100_000)(shared.value.is_secret)
         for batch in batches:
             spans, texts = [], []
             for text in batch.column(text_column).to_pylist():
                 known = known_secrets(text or "")
-                added = [(t.start(), len(FORMS), t.end(), "") for t in _candidates(text or "", known) if learned.is_secret(t.group())]
+                added = [(t.start(), len(FORMS), t.end(), "") for t in _candidates(text or "", known) if learned(t.group())]
                 found = sorted(known + added)
                 spans.append([{"kind": kinds[order], "start": start, "end": end} for start, order, end, _ in found])
                 texts.append(_masked(text, found, mask) if mask is not None and found else text)

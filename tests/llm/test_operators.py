@@ -156,7 +156,7 @@ def test_section_tokens_add_up(spark):
 
 
 def test_personal_data_spans(spark):
-    rows = [(10, "write to a@b.com_x@y.org, 1.2.3.4.5.6.7.8 or 999.1.1.1"), (11, "é😀 4111 1111 1111 1111 4111111111111112 +1 (555) 123-4567")]
+    rows = [(10, "write to a@b.com_x@y.org, 1.2.3.4.5.6.7.8 or 999.1.1.1"), (11, "é😀 4111 1111 1111 1111, 4111111111111112 +1 (555) 123-4567")]
     rows += [(12, "a" * 3000 + "@b" + ".c" * 3000), (13, "phone 555-123-4567, on 2024-01-02")] + ODD
     found = {r.doc_id: r for r in personal_data.find_personal_data(docs(spark, rows)).collect()}
     texts = dict(rows)
@@ -198,6 +198,18 @@ def test_secrets_without_a_known_form(spark):
     assert all(masked[i] == f"[secret] for release-{i}.2024" for i in range(100))
 
 
+def test_secrets_of_letters_only_and_texts_full_of_them():
+    """Tokens made up for the test: capitals for credentials, small letters for ordinary words."""
+    rng = random.Random(6)
+    made = ["".join(rng.choice(kinds) for _ in range(24)) for kinds in ["ABCDEFGHIJKLM", "nopqrstuvwxyz"] for _ in range(60)]
+    formats = secrets.SecretFormats(made[:50], made[60:110])
+    assert sum(map(formats.is_secret, made[50:60])) >= 8 and not any(map(formats.is_secret, made[110:]))
+    text = " ".join([f"password={made[0]} {made[1]} ------------- x"] * 20_000)
+    known = secrets.known_secrets(text)
+    found = [token.group() for token in secrets._candidates(text, known)]
+    assert len(known) == 20_000 and set(found) == {made[1]} and len(found) == 20_000
+
+
 def test_quality_rules_count_and_learn(spark):
     line = " ".join(words_of(5, 12))
     rows = [(i, " ".join(words_of(i, 40))) for i in range(200)] + [(300 + i, "# ".join(words_of(i, 40))) for i in range(100)]
