@@ -315,16 +315,26 @@ def remove_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> D
     """
     keys = [free_name(docs, name) for name in ("_key1", "_key2")]
     schema = T.StructType([*docs.schema.fields, *(T.StructField(k, T.LongType()) for k in keys)])
-
-    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                words = hash_words(part.column("text"), "spaced")
-                ids = [pa.array(word_keys(words, seed)) for seed in (1, 2)]
-                yield pa.RecordBatch.from_arrays([*part.columns, *ids], schema.names)
-
     groups = group_near_duplicates(docs.select("doc_id", "text"), similarity=similarity)
-    chosen = materialise(groups.where("row = group_row").select(F.col("doc_id").alias("_id"), "key1", "key2").distinct(), "kept-documents")
-    keyed = docs.mapInArrow(add_keys, schema)
-    same = (F.col(keys[0]) == chosen.key1) & (F.col(keys[1]) == chosen.key2) & F.col("doc_id").eqNullSafe(chosen["_id"])
-    return keyed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", *keys]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    groups = materialise(groups.select(F.col("doc_id").alias("_id"), "key1", "key2", (F.col("row") == F.col("group_row")).alias("stays")), "groups")
+    leaving = frequent_cells(groups.where("not stays").select("key1"), lambda batches: (_cells(batch.column(0)) for batch in batches), 1)
+
+    def keyed(open_cases: bool) -> DataFrame:
+        """The documents whose text, by its words, is that of one that leaves, or may be repeated without words; or all others."""
+
+        def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch, "text"):
+                    words = hash_words(part.column("text"), "spaced")
+                    ids = [pa.array(word_keys(words, seed)) for seed in (1, 2)]
+                    is_open = passes(leaving.value, _cells(ids[0])) | (np.diff(words.first) == 0)
+                    yield pa.RecordBatch.from_arrays([*part.columns, *ids], schema.names).filter(pa.array(is_open == open_cases))
+
+        return docs.mapInArrow(add_keys, schema)
+
+    # Most texts stay for certain, and only the others are shuffled.
+    staying = groups.where("stays").select("_id", "key1", "key2").distinct()
+    rest = keyed(True)
+    same = (F.col(keys[0]) == staying.key1) & (F.col(keys[1]) == staying.key2) & F.col("doc_id").eqNullSafe(staying["_id"])
+    rest = rest.join(staying, same, "left_semi").dropDuplicates(["doc_id", *keys])
+    return keyed(False).unionByName(rest).select(*[F.col(f"`{c}`") for c in docs.columns])
