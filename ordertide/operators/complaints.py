@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.operators.regions import review_row_hash
+from ordertide.functions.digests import row_digest
 
 LOW_SCORE = 2
 TOP_WORDS = 10
@@ -30,7 +30,7 @@ def reviews_with_words(reviews: DataFrame) -> DataFrame:
     """Order, ``low`` and ``words`` of every review that has words; equal review rows count once."""
     words = distinct_words(F.col("review_comment_title"), F.col("review_comment_message"))
     low = (F.col("review_score") <= LOW_SCORE).alias("low")
-    slim = reviews.select("order_id", low, words.alias("words"), review_row_hash(reviews).alias("_row"))
+    slim = reviews.select("order_id", low, words.alias("words"), row_digest(reviews.columns).alias("_row"))
     return slim.where(F.size("words") > 0).dropDuplicates(["order_id", "_row"]).drop("_row")
 
 

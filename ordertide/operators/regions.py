@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.functions.digests import row_digest
 from ordertide.functions.lists import json_text_to_array
 from ordertide.functions.text import normalise_code
 from ordertide.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
@@ -44,16 +45,6 @@ def seller_region_dimension(sellers: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
-def review_row_hash(reviews: DataFrame):
-    """A 256-bit digest of the whole review row, so duplicates are found without shuffling text."""
-    opts = {
-        "ignoreNullFields": "false",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    }
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in reviews.columns]), opts), 256)
-
-
 def order_review_scores(reviews: DataFrame) -> DataFrame:
     """One row per reviewed order: ``reviews`` distinct review rows, ``score`` their mean.
 
@@ -62,7 +53,7 @@ def order_review_scores(reviews: DataFrame) -> DataFrame:
     shuffling, and the first is keyed by (order, row digest), so even an
     order with a huge number of reviews is spread over many tasks.
     """
-    slim = reviews.select("order_id", "review_score", review_row_hash(reviews).alias("_row"))
+    slim = reviews.select("order_id", "review_score", row_digest(reviews.columns).alias("_row"))
     distinct_rows = slim.groupBy("order_id", "_row").agg(F.first("review_score").alias("review_score"))
     return distinct_rows.groupBy("order_id").agg(
         F.count("*").alias("reviews"),

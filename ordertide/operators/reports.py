@@ -326,11 +326,11 @@ def review_response_times(basis: DataFrame, reviews: DataFrame) -> DataFrame:
     never cross a shuffle); an order's reviews count for each of its regions.
     """
     from ordertide.functions.timestamps import hours_between
-    from ordertide.operators.regions import review_row_hash
+    from ordertide.functions.digests import row_digest
 
     rows = reviews.select(
         "order_id",
-        review_row_hash(reviews).alias("_row"),
+        row_digest(reviews.columns).alias("_row"),
         hours_between(F.col("review_creation_date"), F.col("review_answer_timestamp")).alias("answer_hours"),
     )
     distinct_reviews = rows.groupBy("order_id", "_row").agg(F.first("answer_hours").alias("answer_hours"))

@@ -11,6 +11,7 @@ from ordertide.operators.collect import decode_envelopes, redelivered_records, r
 from ordertide.operators.collect import LOG_DATE, batch_counts, stored_keys_that_can_collide
 from ordertide.operators.collect import message_rejects as rejects_of
 from ordertide.operators.dedupe import anti_join_keys, first_per_key
+from ordertide.operators.message_fields import profile_message_fields as fields_of
 from ordertide.operators.ranking import global_positions
 from ordertide.plans.incremental import materialise
 from ordertide.schemas import RECORD_KEY, STAGED_COLUMNS
@@ -87,6 +88,11 @@ def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects_of(read_table(spark, data_dir, "order_messages"))
 
 
+def profile_message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that messages carry, of which types and since when, with the known fields that some lack."""
+    return fields_of(read_table(spark, data_dir, "order_messages"))
+
+
 def collect_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched, failed and added counts of one collection run over all pulled messages.
 

@@ -519,6 +519,45 @@ SELECT region, count(*) AS orders, count(order_approved_at) AS approved, count(o
        avg(transit) FILTER (transit >= 0) / 86400e6 AS transit_days
 FROM steps GROUP BY region"""
 
+# Least squares for two measures, from their covariances; if one determines the other, days alone explain the score.
+REGION_SCORES_GIVEN_DELIVERY_SQL = f"""WITH {REGION_BASIS_CTES},
+estimates AS (
+  SELECT order_id, max(s.order_delivered_customer_date) AS delivered, max(s.order_estimated_delivery_date) AS estimated
+  FROM order_staging s JOIN (SELECT DISTINCT id FROM prepared WHERE {COMPLETE_ROW}) USING (id) GROUP BY order_id
+),
+deliveries AS (
+  SELECT b.order_id, b.region, b.hours / 24 AS x, sc.score AS s,
+         greatest(date_diff('microsecond', e.estimated, e.delivered) / 86400000000, 0) AS y
+  FROM basis_all b JOIN order_scores sc ON b.order_id = sc.order_id JOIN estimates e ON b.order_id = e.order_id
+  WHERE b.hours >= 0 AND e.estimated IS NOT NULL
+),
+moments AS (
+  SELECT avg(x) AS mx, avg(y) AS my, avg(s) AS ms, var_pop(x) AS xx, var_pop(y) AS yy,
+         covar_pop(x, y) AS xy, covar_pop(x, s) AS xs, covar_pop(y, s) AS ys
+  FROM (SELECT DISTINCT order_id, x, y, s FROM deliveries)
+),
+weights AS (
+  SELECT *, CASE WHEN d > 1e-12 * xx * yy THEN (xs * yy - ys * xy) / d WHEN xx > 0 THEN xs / xx ELSE 0 END AS b,
+         CASE WHEN d > 1e-12 * xx * yy THEN (ys * xx - xs * xy) / d WHEN xx > 0 OR yy = 0 THEN 0 ELSE ys / yy END AS c
+  FROM (SELECT *, xx * yy - xy * xy AS d FROM moments)
+)
+SELECT region, count(*) AS orders, avg(x) AS mean_days, avg(y) AS mean_overrun, avg(s) AS mean_score,
+       avg(ms + b * (x - mx) + c * (y - my)) AS expected_score
+FROM deliveries, weights WHERE region IS NOT NULL GROUP BY region"""
+
+# The order view as staging holds it after one load.
+MARKETPLACE_TO_DASHBOARD_SQL = (
+    f"""WITH order_staging AS (
+  SELECT order_id AS ack_id, TIMESTAMP '2025-03-03 00:00:00' AS "timestamp", TIMESTAMP '2025-03-03 00:00:00' AS log_time,
+         nullif(order_id, '') AS order_id, nullif(customer_id, '') AS customer_id, nullif(order_status, '') AS order_status,
+         nullif(payment_type, '') AS payment_type, coalesce(CAST(to_json(seller_ids) AS VARCHAR), 'null') AS seller_ids,
+         TIMESTAMP '2025-03-03 00:00:00' AS publish_time, 0 AS id,
+         * EXCLUDE (order_id, customer_id, order_status, payment_type, seller_ids)
+  FROM ({BUILD_ORDER_VIEW_SQL}) WHERE length(order_id) <= 32 AND length(customer_id) <= 32
+), """
+    + REGIONAL_DASHBOARD_SQL.removeprefix("WITH ")
+)
+
 REVIEW_RESPONSE_TIMES_SQL = f"""WITH {REGION_BASIS_CTES},
 reviews AS (
   SELECT order_id,
@@ -532,6 +571,8 @@ GROUP BY c.region"""
 QUERIES: dict[str, str] = {
     "append_fact_to_warehouse": WAREHOUSE_FACT_SQL,
     "region_month_trend": REGION_MONTH_TREND_SQL,
+    "region_scores_given_delivery": REGION_SCORES_GIVEN_DELIVERY_SQL,
+    "marketplace_to_dashboard": MARKETPLACE_TO_DASHBOARD_SQL,
     "fulfilment_by_region": FULFILMENT_BY_REGION_SQL,
     "curation_gate": CURATION_GATE_SQL,
     "staging_high_water_mark": STAGING_HIGH_WATER_MARK_SQL,

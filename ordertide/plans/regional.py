@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordertide.operators import reports as ops
 from ordertide.operators.complaints import complaint_words, regions_of_orders
 from ordertide.operators.curate import curate
+from ordertide.operators.expected_scores import order_overruns, region_scores_given_delivery as scores_given_delivery, reviewed_deliveries
 from ordertide.operators.regions import order_region_basis, order_review_scores, seller_region_dimension
 from ordertide.sources.tables import read_table
 from ordertide.workspace import new_run_dir
@@ -181,3 +182,12 @@ def region_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = curated_fact(spark, data_dir)
     months = fact.groupBy("order_id").agg(F.trunc(F.min("order_purchase_timestamp"), "month").alias("month"))
     return ops.region_month_trend(region_basis(spark, data_dir), months)
+
+
+def region_scores_given_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review score per seller region beside the score that its delivery times and delays would explain."""
+    basis = region_basis(spark, data_dir, include_unmatched=True)
+    path = f"{new_run_dir(spark, 'expected-scores')}/deliveries"
+    # Written once, as the fit and the report both read it.
+    reviewed_deliveries(basis, order_overruns(read_table(spark, data_dir, "order_staging"))).write.parquet(path)
+    return scores_given_delivery(spark.read.parquet(path))

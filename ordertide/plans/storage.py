@@ -1,4 +1,4 @@
-"""Keeping the stored tables right and quick to read: appends, refreshes and compaction."""
+"""Keeping the stored tables right and quick to read: appends, refreshes, compaction and repair."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordertide.functions.digests import row_digest
 from ordertide.operators.curate import curate
 from ordertide.operators.order_view import build_order_view
 from ordertide.sinks.facts import append_table
@@ -101,8 +102,7 @@ def order_view_changes(stored: DataFrame, current: DataFrame) -> DataFrame:
     """
 
     def digests(view: DataFrame, side: str) -> DataFrame:
-        row = F.to_json(F.struct(*view.columns), {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-        return view.select(*ORDER_VIEW_KEY, F.sha2(row, 256).alias(f"{side}_digest"), view_month().alias(f"{side}_month"))
+        return view.select(*ORDER_VIEW_KEY, row_digest(view.columns).alias(f"{side}_digest"), view_month().alias(f"{side}_month"))
 
     both = digests(stored, "old").join(digests(current, "new"), ORDER_VIEW_KEY, "full")
     change = F.when(F.col("old_digest").isNull(), "insert").when(F.col("new_digest").isNull(), "delete").otherwise("update")
@@ -176,3 +176,59 @@ def compact_fact_storage(table: VersionedTable) -> DataFrame:
     before = spark.read.parquet(path).select("load_date", F.col("files").alias("files_before"))
     after = files_by_day(table).select("load_date", F.col("files").alias("files_after"))
     return facts.join(before, "load_date").join(after, "load_date")
+
+
+# Repair
+
+
+def compare_with_fact(due: DataFrame, sinks: dict[str, VersionedTable]) -> DataFrame:
+    """Per sink and load day: ``due_rows``, and the rows ``missing`` from the sink or in ``surplus`` there.
+
+    Equal rows are counted, so each must stand as often as in ``due``.  One
+    shuffle of row digests serves all sinks.
+    """
+    columns = due.columns
+
+    def counted(rows: DataFrame, source: str) -> DataFrame:
+        return rows.select(F.to_date("timestamp").alias("load_date"), row_digest(columns).alias("digest"), F.lit(source).alias("source"))
+
+    rows = counted(due, "")
+    for name, sink in sinks.items():
+        rows = rows.unionByName(counted(sink.read(), name))
+    copies = rows.groupBy("load_date", "digest").agg(
+        F.count_if(F.col("source") == "").alias("due"), *[F.count_if(F.col("source") == name).alias(f"in_{name}") for name in sinks]
+    )
+    found = F.explode(F.array(*[F.struct(F.lit(name).alias("sink"), F.col(f"in_{name}").alias("stored")) for name in sinks]))
+    return (
+        copies.select("load_date", "due", found.alias("s"))
+        .groupBy("s.sink", "load_date")
+        .agg(
+            F.sum("due").alias("due_rows"),
+            F.sum(F.greatest(F.col("due") - F.col("s.stored"), F.lit(0))).alias("missing"),
+            F.sum(F.greatest(F.col("s.stored") - F.col("due"), F.lit(0))).alias("surplus"),
+        )
+        .where("due_rows + surplus > 0")
+    )
+
+
+def reconcile_fact_sinks(due: DataFrame, sinks: dict[str, VersionedTable]) -> DataFrame:
+    """Make every sink hold each row of ``due`` exactly as often; returns what was missing or in surplus.
+
+    Only load days that differ are written anew, and each sink takes all of
+    them in one step.  A run that fails leaves a sink as it was or repaired,
+    so it can be repeated.
+    """
+    spark = next(iter(sinks.values())).spark
+    root = new_run_dir(spark, "reconcile")
+    due.withColumn("load_date", F.to_date("timestamp")).write.partitionBy("load_date").parquet(f"{root}/due")
+    fact = spark.read.schema(T.StructType([*due.schema.fields, T.StructField("load_date", T.DateType())])).parquet(f"{root}/due")
+    compare_with_fact(fact.select(*due.columns), sinks).write.parquet(f"{root}/before")
+    before = spark.read.parquet(f"{root}/before")
+    wrong = before.where("missing + surplus > 0").select("sink", "load_date").collect()
+    for name, sink in sinks.items():
+        days = [row.load_date for row in wrong if row.sink == name]
+        if days:
+            sink.replace({str(day) for day in days}, sink.write_parts(fact.where(F.col("load_date").isin(days)), F.date_format("load_date", DAY)))
+    if wrong and not compare_with_fact(fact.select(*due.columns), sinks).where("missing + surplus > 0").isEmpty():
+        raise RuntimeError("A sink still differs from the fact after its repair")
+    return before

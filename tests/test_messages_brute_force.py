@@ -7,7 +7,9 @@ from collections import defaultdict
 
 import pytest
 
+from ordertide.operators.message_fields import profile_message_fields
 from ordertide.plans import collection
+from ordertide.schemas import RECORD_FIELDS
 from ordertide.sources.tables import read_table
 
 KEY = ("order_id", "order_item_id", "payment_sequential", "log_time")
@@ -133,3 +135,40 @@ def test_collected_rows_match_a_sequential_collector(spark, envelopes, work_dir)
         for r in added
     )
     assert got == expected
+
+
+def python_profile(rows):
+    """Messages per (field, type), with the first and last publish time, counted one message at a time."""
+    kinds = {str: "string", bool: "boolean", int: "number", float: "number", list: "array", dict: "object", type(None): "null"}
+    seen = defaultdict(list)
+    for r in {r.ack_id: r for r in rows}.values():
+        reason, record = python_decode(r.message.data)
+        if reason is None:
+            for field, kind in {**{k: "missing" for k in RECORD_FIELDS}, **{k: kinds[type(v)] for k, v in record.items()}}.items():
+                seen[field, kind].append(r.message.publish_time)
+    for (field, kind), times in seen.items():
+        known = [t for t in times if t is not None]
+        yield field, kind, field in RECORD_FIELDS, len(times), min(known, default=None), max(known, default=None)
+
+
+def test_message_fields_match(spark, envelopes):
+    data, rows = envelopes
+    got = sorted(tuple(r) for r in collection.profile_message_fields(spark, data).collect())
+    assert got == sorted(python_profile(rows))
+
+
+def test_fields_of_odd_messages(spark):
+    # Payloads made up for this test.
+    texts = [
+        r'{"a":"x\"y:","b" : {"a":[1,"]"],"a":2}, "c":["{"],"a":1}',
+        r'{"a":"","b":"{\\","C":true,"c":null,"é ":-1.5e3," é":"né:\"","order_id":[]}',
+        '{"long":"' + "q\\n" * 50_000 + '"}',
+        "{}",
+        "[1]",
+    ]
+    rows = [(f"k{i % 5}", (base64.b64encode(t.encode()).decode(), f"m{i}", None, "")) for i, t in enumerate(texts + texts[:2])]
+    messages = spark.createDataFrame(rows, "ack_id string, message struct<data:string,message_id:string,publish_time:timestamp,ordering_key:string>")
+    found = profile_message_fields(messages)
+    assert sorted(map(repr, (tuple(r) for r in found.collect()))) == sorted(map(repr, python_profile(messages.collect())))
+    totals = found.where("known").groupBy("field").sum("messages").collect()
+    assert {r[1] for r in totals} == {4} and len(totals) == len(RECORD_FIELDS)

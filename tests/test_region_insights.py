@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from ordertide.operators.complaints import complaint_words
+from ordertide.operators.expected_scores import fit_scores
 from ordertide.plans import catalog, regional
 from ordertide.sources.tables import read_table
 from tests.compare import spark_rows
@@ -69,3 +70,12 @@ def test_forecast_beats_the_median(spark, data_root):
     median = statistics.median(r.hours for r in trained.select("order_id", "hours").distinct().collect())
     assert all(r.predicted_hours >= 0 and r.order_id[0] in "cdef" for r in scored) and len({r.order_id for r in scored}) == len(scored) > 100
     assert sum(abs(r.hours - r.predicted_hours) for r in scored) <= 0.95 * sum(abs(r.hours - median) for r in scored)
+
+
+def test_features_that_say_nothing_new_change_no_estimate(spark):
+    rows = [(float(i), 2.0 * i + 1, 7.0, float(i % 3)) for i in range(20)]
+    orders = spark.createDataFrame(rows, "x double, twice double, same double, score double")
+    plain = [r[0] for r in orders.select(fit_scores(orders, ["x"], "score")).collect()]
+    more = [r[0] for r in orders.select(fit_scores(orders, ["x", "twice", "same"], "score")).collect()]
+    assert all(abs(a - b) < 1e-9 for a, b in zip(plain, more, strict=True)) and max(plain) > min(plain)
+    assert orders.select(fit_scores(orders.limit(0), ["x"], "score")).first()[0] is None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordertide.operators.curate import curate
 from ordertide.operators.order_view import build_order_view
-from ordertide.plans import storage
+from ordertide.plans import flow, storage
 from ordertide.sinks.versions import VersionedTable
 from ordertide.sources.tables import read_table
 
@@ -113,3 +113,52 @@ def test_large_days_become_several_files(spark, fact, work_dir):
     assert storage.merge_small_files(table, largest // 3) and not storage.merge_small_files(table, largest // 3)
     assert storage.files_by_day(table).agg(F.max("files")).first()[0] >= 3
     assert rows(table.read()) == rows(fact)
+
+
+def test_sinks_are_repaired(spark, fact, work_dir, monkeypatch):
+    fact = fact.drop("load_date")
+    due = fact.unionAll(fact.limit(4)).persist()
+    first_day = due.agg(F.min(F.to_date("timestamp"))).first()[0]
+    late = due.where(F.to_date("timestamp") != first_day)
+    stray = fact.limit(2).withColumn("timestamp", F.lit("2031-01-01 00:00:00").cast("timestamp_ntz"))
+    held = {"doubled": late.unionAll(late), "short": late.unionAll(stray), "empty": None, "right": due}
+    sinks = {name: VersionedTable(spark, f"{work_dir}/{name}", fact.schema) for name in held}
+    for name, stored in held.items():
+        if stored is not None:
+            sinks[name].commit(sinks[name].write_parts(stored, F.date_format("timestamp", storage.DAY)))
+    parts = sinks["right"].parts()
+
+    commit = VersionedTable.commit
+    monkeypatch.setattr(VersionedTable, "commit", lambda *_: 1 / 0)  # the repair breaks off
+    with pytest.raises(ZeroDivisionError):
+        storage.reconcile_fact_sinks(due, sinks)
+    assert rows(sinks["doubled"].read()) == rows(late.unionAll(late))
+    monkeypatch.setattr(VersionedTable, "commit", commit)
+
+    found = storage.reconcile_fact_sinks(due, sinks).groupBy("sink").sum("due_rows", "missing", "surplus").collect()
+    total, rest = due.count(), late.count()
+    assert {tuple(r) for r in found} == {
+        ("doubled", total, total - rest, rest),
+        ("short", total, total - rest, 2),
+        ("empty", total, total, 0),
+        ("right", total, 0, 0),
+    }
+    assert all(rows(sink.read()) == rows(due) for sink in sinks.values()) and sinks["right"].parts() == parts
+    assert storage.reconcile_fact_sinks(due, sinks).where("missing + surplus > 0").isEmpty()
+
+
+def test_a_repeated_load_changes_no_table(spark, data_root, work_dir, monkeypatch):
+    tables = ["order_log", "quarantine", "messages", "order_staging", "warehouse/order_fact", "parquet/orders", "regional_dashboard"]
+
+    def stored():
+        return [rows(spark.read.parquet(f"{work_dir}/{table}")) for table in tables]
+
+    with monkeypatch.context() as broken:
+        broken.setattr(flow, "write_fanout", lambda *_: 1 / 0)  # the run breaks off before the fact is stored
+        with pytest.raises(ZeroDivisionError):
+            flow.marketplace_to_dashboard(spark, f"{data_root}/odd", work_dir=work_dir)
+    flow.marketplace_to_dashboard(spark, f"{data_root}/odd", work_dir=work_dir)
+    once = stored()
+    assert once[0].total() == once[1].total() + once[2].total() and once[4] == once[5] and once[6]
+    flow.marketplace_to_dashboard(spark, f"{data_root}/odd", work_dir=work_dir)
+    assert stored() == once
