@@ -174,6 +174,25 @@ def test_licence_phrases_and_notices(spark):
     assert (found[11].n_phrases, found[11].labels, found[2].labels, found[1].n_words, found[2].score) == (0, ["gpl"], [], 0, 0.0)
 
 
+def test_similar_licences_are_told_apart(spark):
+    notices = {
+        "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "cc-by-sa": "Text is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License",
+        "cc-by-nc": "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "cc-by-nc-sa": "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "gpl": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "lgpl": "redistribute it and/or modify it under the terms of the GNU Lesser General Public License, as published by the Free Software Foundation",
+        "agpl": "Licensed under the GNU Affero General Public License v3",
+        "isc": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+    }
+    labels = list(notices)
+    rows = [(i, notices[label]) for i, label in enumerate(labels)]
+    # Words repeated on neighbouring diagonals are no larger part of a notice.
+    rows += [(90, "licensed under the licensed under the licensed under the licensed under the rules"), (91, " and ".join([notices["lgpl"], notices["gpl"]]))]
+    found = {r.doc_id: r.labels for r in licences.find_licences(docs(spark, rows)).collect()}
+    assert found == {**{i: [label] for i, label in enumerate(labels)}, 90: [], 91: ["gpl", "lgpl"]}
+
+
 def test_secrets_of_known_and_learned_forms(spark):
     rng = random.Random(3)
     tokens = ["".join(rng.choice("0123456789abcdef") for _ in range(40)) for _ in range(60)]
