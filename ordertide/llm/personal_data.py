@@ -27,20 +27,35 @@ PATTERNS = {
 }
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-#: Other candidates: numbers in groups, and names after a title.
+#: Common first names of several languages.
+FIRST_NAMES = (
+    "Ahmed Alice Ali Amanda Amy Ana Andrea Andrew Anna Anne Anthony Antonio Barbara Ben Beatriz Brian Carlos Carol Catherine Charles Chen Chris "
+    "Christian Christopher Claire Claudia Daniel David Deborah Diego Elena Elizabeth Emily Emma Eric Fatima Fernando Francisco Frank Gabriel George "
+    "Hannah Hans Helen Henry Ivan Jack James Jan Jane Jason Jean Jennifer Jessica Joan Johan John Jorge Jose Joseph Juan Julia Julie Karen Karl "
+    "Katherine Kevin Klaus Laura Linda Lisa Lucas Lucia Luis Manuel Marco Margaret Maria Marie Mark Marta Martin Mary Matthew Michael Michelle "
+    "Miguel Mohammed Monica Nancy Nicole Olga Oliver Pablo Patricia Patrick Paul Paula Pedro Peter Pierre Priya Rachel Rafael Raj Rebecca Richard "
+    "Robert Rosa Ruth Sandra Sara Sarah Simon Sofia Sophie Stefan Stephen Steven Susan Thomas Victor William Yuki"
+).split()
+_TITLE = "(?:Mr|Mrs|Ms|Dr|Prof)"
+_NAME = f"(?:{'|'.join(FIRST_NAMES)})"
+#: Other candidates: numbers in groups, names after a title, and common first names with a surname.
 CANDIDATE = (
     r"(?<![\p{L}\p{N}])(?:[0-9]{2,5}+(?:[-/.\x20][0-9]{2,5}+){2,4}+"
-    r"|(?:Mr|Mrs|Ms|Dr|Prof)\.?\x20\p{Lu}\p{Ll}++(?:\x20\p{Lu}\p{Ll}++)?+)(?![\p{L}\p{N}])"
+    rf"|{_TITLE}\.?\x20\p{{Lu}}\p{{Ll}}++(?:\x20\p{{Lu}}\p{{Ll}}++)?+"
+    # Most words are ruled out before the list of names is gone through.
+    rf"|(?=\p{{Lu}}\p{{Ll}}++\x20\p{{Lu}}\p{{Ll}}){_NAME}\x20\p{{Lu}}\p{{Ll}}++)(?![\p{{L}}\p{{N}}])"
 )
-FIRST_NAMES = ["Anna", "David", "Elena", "James", "John", "Jose", "Laura", "Maria", "Michael", "Peter", "Robert", "Sarah", "Thomas"]
 #: Characters before a candidate in which the context labeler looks for its words.
 CONTEXT_CHARS = 30
 
+#: Spans gathered in one list before lists are joined.
+_LIST_SPANS = 256
+
 #: Weak labelers: an expression on a candidate ``c`` (value, before) that is true, false, or null for no opinion.
 LABELERS = {
-    "form": r"""CASE WHEN c.value RLIKE '^[0-9]{3}[- ][0-9]{2}[- ][0-9]{4}$|^[0-9]{3}[-. ][0-9]{3}[-. ][0-9]{4}$|^[MDP]' THEN true
+    "form": r"""CASE WHEN c.value RLIKE '^[0-9]{3}[- ][0-9]{2}[- ][0-9]{4}$|^[0-9]{3}[-. ][0-9]{3}[-. ][0-9]{4}$|^(Mr|Mrs|Ms|Dr|Prof)[. ]' THEN true
                      WHEN c.value RLIKE '^[0-9]{4}[-/.][0-9]{2}[-/.][0-9]{2}$|^[0-9]{2}[-/.][0-9]{2}[-/.][0-9]{4}$' THEN false END""",
-    "names": f"""CASE WHEN c.value RLIKE '({"|".join(FIRST_NAMES)})' THEN true END""",
+    "names": f"""CASE WHEN c.value RLIKE '(^| ){_NAME}( |$)' THEN true END""",
     "context": r"""CASE WHEN c.before RLIKE '(?i)(phone|tel|call|mobile|fax|ssn|security|passport|account|contact|name|is)[^a-z0-9]*$' THEN true
                         WHEN c.before RLIKE '(?i)(version|release|isbn|pages?|chapter|figure|order|item|date|on)[^a-z0-9]*$' THEN false END""",
     "length": r"""CASE WHEN c.value RLIKE '[0-9]' THEN length(regexp_replace(c.value, '[^0-9]', '')) BETWEEN 9 AND 12 END""",
@@ -49,6 +64,7 @@ LABELERS = {
 FEATURES = {
     "digits": "least(length(regexp_replace(c.value, '[^0-9]', '')), 20)",
     "separator": "regexp_extract(c.value, '[^0-9A-Za-z]', 0)",
+    "title": f"c.value RLIKE '^{_TITLE}[. ]'",
     "word_before": "lower(regexp_extract(c.before, '([A-Za-z]{2,12})[^A-Za-z0-9]*$', 1)) IN ('phone', 'tel', 'call', 'ssn', 'name', 'contact')",
 }
 
@@ -57,7 +73,7 @@ def locate(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Replace the text by ``known`` (spans of the fixed patterns by kind) and ``others`` (further candidates)."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     # A text without the character that every match has needs no search.
-    needs = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "[+]", "other": "[0-9]|Mr|Ms|Dr|Prof"}
+    needs = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "[+]", "other": r"[0-9]|\p{Lu}\p{Ll}+\.?\x20\p{Lu}"}
     valid = {
         "email": "true",
         "ip": rf"p.m RLIKE '^{_BYTE}([.]{_BYTE}){{3}}$'",
@@ -65,31 +81,49 @@ def locate(docs: DataFrame, text_column: str = "text") -> DataFrame:
         "phone": "length(regexp_replace(p.m, '[^0-9]', '')) BETWEEN 8 AND 15",
         "other": "true",
     }
-    pieces, spans = {}, {}
+    pieces, spans, covers = {}, {}, {}
     for kind, pattern in {**PATTERNS, "other": CANDIDATE}.items():
         name = free_name(docs, f"_{kind}")
         between = F.split(text, pattern, -1)
         found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
         pieces[name] = F.when(text.rlike(needs[kind]), F.zip_with(between, found, lambda s, m: F.struct(s.alias("s"), m.alias("m"))))
-        span = f"'{kind}' AS kind, a.at + length(p.s) AS start, a.at + length(p.s) + length(p.m) AS end"
+        span = f"'{kind}' AS kind, b.at + length(p.s) AS start, b.at + length(p.s) + length(p.m) AS end"
         if kind == "other":
             span += f", p.m AS value, right(p.s, {CONTEXT_CHARS}) AS before"
-        none = "'' AS kind, 0 AS start, 0 AS end" + (", '' AS value, '' AS before" if kind == "other" else "")
-        # What follows the last match has no match of its own.
-        spans[name] = F.expr(
-            f"""aggregate(filter(`{name}`, p -> p.m IS NOT NULL),
-                struct(0 AS at, filter(array(struct({none})), x -> false) AS spans),
-                (a, p) -> struct(a.at + length(p.s) + length(p.m) AS at,
-                                 IF({valid[kind]}, concat(a.spans, array(struct({span}))), a.spans) AS spans),
-                a -> a.spans)"""
-        )
-    located = docs.withColumns(pieces).drop(text_column).withColumns(spans)
+        spans[name] = F.expr(_spans_of(name, span, valid[kind], "'' AS value, '' AS before" if kind == "other" else ""))
+        if kind != "other":
+            covers[name] = f"""array_join(transform(`{name}`, p -> concat(repeat('0', length(p.s)),
+                repeat(IF(p.m IS NOT NULL AND {valid[kind]}, '1', '0'), coalesce(length(p.m), 0)))), '')"""
+    located = docs.withColumns(pieces).drop(text_column)
+    # One byte for each character of the text, '1' inside known spans: looking up a candidate takes the time of its length.
+    masks = F.expr(f"array({', '.join(f'CAST({cover} AS BINARY)' for cover in covers.values())})")
     *known, other = pieces
+    mask = free_name(located, "_masks")
+    located = located.withColumn(mask, F.when(F.col(other).isNotNull(), masks)).withColumns(spans)
     nothing = {name: F.coalesce(name, F.expr("array()")) for name in pieces}
-    known_spans = F.concat(*[nothing[name] for name in known])
-    located = located.withColumns({"known": known_spans, "others": nothing[other]}).drop(*pieces)
-    apart = "filter(others, c -> NOT exists(known, k -> k.start < c.end AND c.start < k.end))"
-    return located.withColumn("others", F.expr(apart))
+    free = f"""element_at(transform(array(`{mask}`), ms -> filter(`{other}`, c ->
+        NOT exists(ms, m -> m IS NOT NULL AND contains(CAST(substring(m, c.start + 1, c.end - c.start) AS STRING), '1')))), 1)"""
+    located = located.withColumn(other, F.expr(free))
+    return located.withColumns({"known": F.concat(*[nothing[name] for name in known]), "others": nothing[other]}).drop(*pieces, mask)
+
+
+def _spans_of(pieces: str, span: str, valid: str, more: str) -> str:
+    """An expression for the valid spans among ``pieces``: an array of the text before each match (s) and the match (m).
+
+    Positions are running sums.  Appending to an array copies it, so spans are
+    gathered in short lists, which are joined at the end.
+    """
+    none = ", ".join(filter(None, ["'' AS kind, 0 AS start, 0 AS end", more]))
+    no_spans = f"filter(array(struct({none})), x -> false)"
+    # What follows the last match has no match of its own.
+    matches = f"filter(`{pieces}`, p -> p.m IS NOT NULL)"
+    part = f"""aggregate(part, struct(a.at AS at, {no_spans} AS spans),
+        (b, p) -> struct(b.at + length(p.s) + length(p.m) AS at, IF({valid}, concat(b.spans, array(struct({span}))), b.spans) AS spans))"""
+    return f"""element_at(transform(array({matches}), ps -> aggregate(
+        transform(sequence(0, size(ps) div {_LIST_SPANS}), i -> slice(ps, i * {_LIST_SPANS} + 1, {_LIST_SPANS})),
+        struct(0 AS at, filter(array({no_spans}), x -> false) AS lists),
+        (a, part) -> element_at(transform(array({part}), r -> struct(r.at AS at, concat(a.lists, array(r.spans)) AS lists)), 1),
+        a -> flatten(a.lists))), 1)"""
 
 
 def estimate_reliability(patterns: list[tuple[tuple[bool | None, ...], int]], steps: int = 100) -> list[float]:
@@ -157,7 +191,8 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     ``known`` holds the valid matches of ``PATTERNS`` by kind, then by start;
     ``learned`` the further candidates that the trained classifier accepts,
     of kind ``other``.  Null and empty texts have none; repeated rows are
-    treated alike.
+    treated alike.  Columns of ``docs`` called ``known``, ``learned`` or
+    ``others`` are replaced or left out.
     """
     located = materialise(locate(docs, text_column), "personal-data")
     accepted = f"filter(others, c -> {learn_span_classifier(located)})"

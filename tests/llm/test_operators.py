@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -167,6 +168,27 @@ def test_personal_data_spans(spark):
     assert "555-123-4567" in [rows[3][1][s.start : s.end] for s in found[13].learned]
 
 
+def test_names_without_a_title(spark):
+    """Names and numbers made up for the test."""
+    rows = [(i, f"My name is Maria Lopez{i % 7 * 'a'}, from New York. Call 555-12{i % 10}-4567.") for i in range(40)]
+    found = personal_data.find_personal_data(docs(spark, rows)).collect()
+    texts = dict(rows)
+    spans = [[texts[r.doc_id][s.start : s.end] for s in r.learned] for r in found]
+    assert all(len(s) == 2 and s[0].startswith("Maria Lopez") and s[1].startswith("555-12") for s in spans)
+
+
+def test_texts_full_of_personal_data(spark):
+    """Positions and overlaps are right far into a text, and a long text takes little more than its share of the time."""
+    line = "é a@b.com 1.2.3.4 555-123-4567 and 12.34.56.78 "
+    start = time.monotonic()
+    (row,) = personal_data.locate(docs(spark, [(1, line * 20_000)])).collect()
+    assert time.monotonic() - start < 60
+    emails, places = [s.start for s in row.known if s.kind == "email"], [s.start for s in row.known if s.kind == "ip"]
+    assert emails == [len(line) * i + 2 for i in range(20_000)]
+    assert places == [len(line) * i + at for i in range(20_000) for at in (10, 35)]
+    assert [(s.start, s.value) for s in row.others] == [(len(line) * i + 18, "555-123-4567") for i in range(20_000)]
+
+
 def test_licence_phrases_and_notices(spark):
     rows = [(10, "Released under the MIT License. under THE mit license"), (11, "licensed under the GNU General Public License, version 3")]
     found = {r.doc_id: r for r in licences.find_licences(docs(spark, rows + ODD)).collect()}
