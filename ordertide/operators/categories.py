@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.text import clean_label, match_key
-from ordertide.operators.joins import anti_lookup, lookup_join
 
 
 def clean_category_names(names: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def _translation_lookup(names: DataFrame) -> DataFrame:
 def translate_categories(products: DataFrame, names: DataFrame) -> DataFrame:
     """Every product with ``category_en``: the English name, else the original (NULL stays NULL)."""
     keyed = products.select("product_id", "product_category_name", match_key(F.col("product_category_name")).alias("_key"))
-    joined = lookup_join(keyed, _translation_lookup(names), "_key", how="left")
+    joined = keyed.join(_translation_lookup(names), "_key", "left")
     return joined.select(
         "product_id",
         "product_category_name",
@@ -41,5 +40,5 @@ def untranslated_categories(products: DataFrame, names: DataFrame) -> DataFrame:
         "product_category_name", match_key(F.col("product_category_name")).alias("_key")
     )
     counts = keyed.groupBy("product_category_name", "_key").agg(F.count("*").alias("products"))
-    missing = anti_lookup(counts, _translation_lookup(names), "_key")
+    missing = counts.join(_translation_lookup(names), "_key", "left_anti")
     return missing.select("product_category_name", "products")

@@ -9,7 +9,8 @@ All per-order work runs after one aggregation on ``order_id``; the seller
 lookup, the region de-duplication and the join to review scores reuse that
 partitioning instead of shuffling again.  Order ids
 are high-cardinality; the skewed keys of this data (one customer, one seller)
-never drive a shuffle: sellers are looked up through :func:`lookup_join`.
+don't drive one while the seller lookup is small enough for Spark to broadcast.
+Beyond that, adaptive execution splits the partition of a hot seller.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 from ordertide.functions.digests import row_digest
 from ordertide.functions.lists import json_text_to_array
 from ordertide.functions.text import normalise_code
-from ordertide.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
 
 
 def seller_region_dimension(sellers: DataFrame, states: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def seller_region_dimension(sellers: DataFrame, states: DataFrame) -> DataFrame:
         F.col("macro_region"),
     )
     dim = sellers.select("seller_id", normalise_code(F.col("seller_state")).alias("region"))
-    joined = lookup_join(dim, st, "region", how="left")
+    joined = dim.join(st, "region", "left")
     matched = F.col("state_name").isNotNull()
     return joined.select(
         "seller_id",
@@ -61,9 +61,7 @@ def order_review_scores(reviews: DataFrame) -> DataFrame:
     )
 
 
-def order_regions_basis_rows(
-    fact: DataFrame, seller_dim: DataFrame, include_unmatched: bool, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
-) -> DataFrame:
+def order_regions_basis_rows(fact: DataFrame, seller_dim: DataFrame, include_unmatched: bool) -> DataFrame:
     """Per order: ``hours`` and one row per distinct seller region.
 
     One aggregation on ``order_id`` (partially combined before the shuffle)
@@ -83,7 +81,7 @@ def order_regions_basis_rows(
     )
     exploded = per_order.select("order_id", "hours", F.explode_outer(sellers).alias("seller_id"))
     dim = seller_dim.where(F.col("region").isNotNull()).select("seller_id", "region", "macro_region")
-    located = lookup_join(exploded, dim, "seller_id", how="left", max_broadcast_rows=max_broadcast_rows)
+    located = exploded.join(dim, "seller_id", "left")
     region = F.when(F.col("region").isNotNull(), F.struct("region", "macro_region"))
     regrouped = located.groupBy("order_id").agg(
         F.max("hours").alias("hours"), F.collect_set(region).alias("_regions")
@@ -99,7 +97,6 @@ def order_region_basis(
     seller_dim: DataFrame,
     reviews: DataFrame | None = None,
     include_unmatched: bool = False,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """One row per (order_id, region): ``macro_region``, ``hours`` and ``score``.
 
@@ -107,7 +104,7 @@ def order_region_basis(
     With ``include_unmatched``, orders that have no seller region get one row
     with a NULL region.  Negative hours are kept here; reports filter them.
     """
-    basis = order_regions_basis_rows(fact, seller_dim, include_unmatched, max_broadcast_rows)
+    basis = order_regions_basis_rows(fact, seller_dim, include_unmatched)
     if reviews is not None:
         scores = order_review_scores(reviews).select("order_id", "score")
         basis = basis.join(scores, "order_id", "left")

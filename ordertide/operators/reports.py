@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.lists import json_text_to_array
-from ordertide.operators.joins import lookup_join
 
 DEFAULT_MIN_SCORE = 4.2
 BENCHMARK = "benchmark"
@@ -285,7 +284,7 @@ def delivery_by_category(fact: DataFrame, translated_products: DataFrame, scores
     exploded = per_order.where(F.col("hours") >= 0).select(
         "order_id", "hours", F.explode(products).alias("product_id")
     ).where(F.col("product_id").isNotNull())
-    located = lookup_join(exploded, translated_products.select("product_id", "category_en"), "product_id", how="left")
+    located = exploded.join(translated_products.select("product_id", "category_en"), "product_id", "left")
     once = located.groupBy("order_id", "category_en").agg(F.max("hours").alias("hours"))
     rows = once.join(scores.select("order_id", "score"), "order_id", "left")
     return rows.groupBy("category_en").agg(*_measures())

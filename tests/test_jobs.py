@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertide.operators.curate import curate
+from ordertide.operators.regions import order_region_basis
 from ordertide.plans import catalog, collection, incremental, ingest, regional
 from ordertide.plans.incremental import IncrementalCuration
 from ordertide.sinks.facts import FolderSink, fact_sinks
@@ -271,30 +272,37 @@ def test_query_fact_runs_sql_over_the_stored_fact(spark, small, work_dir):
     assert out.n == curate(read_table(spark, small, "order_staging")).count()
 
 
-def test_salted_seller_join_matches_the_broadcast_join(spark, small):
-    from ordertide.operators.regions import order_region_basis, seller_region_dimension
-
-    fact = curate(read_table(spark, small, "order_staging"))
-    dim = seller_region_dimension(read_table(spark, small, "sellers"), read_table(spark, small, "states"))
-    reviews = read_table(spark, small, "order_reviews")
-    broadcast = order_region_basis(fact, dim, reviews, include_unmatched=True)
-    salted = order_region_basis(fact, dim, reviews, include_unmatched=True, max_broadcast_rows=0)
-    assert multiset(salted) == multiset(broadcast)
-
-
-def test_hot_seller_holding_a_third_of_lines(spark, small):
-    from ordertide.operators.joins import lookup_join
-
-    # Made-up rows: one seller carries a third of all lines.
-    lines = spark.range(0, 3000).select(
-        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("s"), (F.col("id") % 50).cast("string"))).alias("seller_id"),
-        F.col("id").alias("line"),
-    )
-    dim = spark.range(0, 50).select(F.concat(F.lit("s"), F.col("id").cast("string")).alias("seller_id"), F.lit("R").alias("region"))
-    dim = dim.unionByName(spark.createDataFrame([("hot", "H")], "seller_id string, region string"))
-    salted = lookup_join(lines, dim, "seller_id", max_broadcast_rows=0, salt_buckets=8)
-    assert salted.count() == 3000
-    assert salted.where("region = 'H'").count() == 1000
+@pytest.fixture()
+def no_broadcast(spark):
+    """Lookup tables as if they were too large to broadcast, and partitions that count as skewed early."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_regions_without_broadcasts_match_the_report(spark, small, no_broadcast):
+    shuffled = multiset(regional.order_regions(spark, small))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    assert multiset(regional.order_regions(spark, small)) == shuffled
+
+
+def test_hot_seller_holding_a_third_of_lines(spark, no_broadcast):
+    # Made-up rows: one seller carries a third of all orders, and some orders have no seller.
+    seller = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 10 != 1, F.concat(F.lit("s"), F.col("id") % 50))
+    fact = spark.range(3000).select(F.concat(F.lit("o"), "id").alias("order_id"), F.lit(5).alias("delivery_time"), F.to_json(F.array(seller)).alias("seller_ids"))
+    dim = spark.range(50).select(F.concat(F.lit("s"), "id").alias("seller_id"), F.lit("R").alias("region"), F.lit("M").alias("macro_region"))
+    dim = dim.unionByName(spark.createDataFrame([("hot", "H", "M")], "seller_id string, region string, macro_region string"))
+    found = {r.region: r["count"] for r in order_region_basis(fact, dim, include_unmatched=True).groupBy("region").count().collect()}
+    assert found == {"H": 1000, "R": 1800, None: 200}
 
 
 def test_failure_after_both_sinks_before_commit_then_retry(spark, small, work_dir):

@@ -61,7 +61,7 @@ def test_review_shuffle_carries_no_text(spark, data_root):
     assert all("review_comment_message" not in e.split("Arguments")[0] for e in exchanges)
 
 
-def test_seller_lookup_is_broadcast_after_a_size_check(spark, data_root):
+def test_small_seller_lookup_is_broadcast(spark, data_root):
     text = plan_text(regional.delivery_by_region(spark, f"{data_root}/sf0.01"))
     assert "BroadcastHashJoin" in text
 
