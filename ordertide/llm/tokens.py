@@ -12,6 +12,8 @@ from ordertide.llm.words import hash_words, text_bytes
 
 #: How the byte-level vocabulary splits texts before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Text that is one token wherever it stands; its id follows the last rank.
+END_OF_TEXT = "<|endoftext|>"
 _SLOT_BITS = 21
 _POOL_IDS = 12_000_000
 #: Set apart from the same word after a space.
@@ -19,7 +21,7 @@ _AT_START = np.uint64(0x5851F42D4C957F2D)
 
 
 class TextEncoder:
-    """Encodes texts with the ranks of a ``.tiktoken`` file; strings of special tokens are ordinary text.
+    """Encodes texts with the ranks of a ``.tiktoken`` file and ``END_OF_TEXT``.
 
     The vocabulary splits texts before every space that a visible character
     follows.  What stands between two such places has the same ids in every
@@ -31,10 +33,12 @@ class TextEncoder:
     def __init__(self, rank_file: str) -> None:
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        ranks_and_end = {**ranks, END_OF_TEXT.encode(): max(ranks.values()) + 1}
+        special = {END_OF_TEXT: ranks_and_end[END_OF_TEXT.encode()]}
+        self._encoding = tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         #: Number of text bytes that each token stands for.
-        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
-        for token, rank in ranks.items():
+        self.token_bytes = np.zeros(max(ranks_and_end.values()) + 1, np.int64)
+        for token, rank in ranks_and_end.items():
             self.token_bytes[rank] = len(token)
         self._hash = np.zeros(1 << _SLOT_BITS, np.uint64)
         self._from = np.zeros(1 << _SLOT_BITS, np.int64)
@@ -43,7 +47,7 @@ class TextEncoder:
         self._used = 0
 
     def encode_text(self, text: str) -> np.ndarray:
-        return np.array(self._encoding.encode_ordinary(text), np.uint32)
+        return np.array(self._encoding.encode(text, allowed_special="all"), np.uint32)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; none for null."""

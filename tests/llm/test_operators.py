@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -24,6 +25,7 @@ from ordertide.llm import (
     sharding,
     token_counts,
 )
+from ordertide.llm.tokens import END_OF_TEXT, TextEncoder
 
 VOCABULARY = f"{os.environ.get('TOKENIZER_DIR', '')}/byte_bpe_50k"
 #: Rows that every operator must take: null, empty, only white space, repeated, one very long word.
@@ -273,3 +275,14 @@ def test_compression_score_separates_unseen_texts(spark):
     unseen = [((r.score >= 0.5) == (r.doc_id < 300)) for r in scored if r.doc_id is not None and r.doc_id % 2 == 0 and r.doc_id not in (2, 4)]
     assert sum(unseen) / len(unseen) > 0.95
     assert len(scored) == len(rows) + len(ODD)
+
+
+def test_ids_around_the_end_of_text_token():
+    rng = random.Random(5)
+    parts = [END_OF_TEXT, END_OF_TEXT, "<|endoftext", "|>", " ", "  ", "\n", "\u00a0", "word", "it's", "é", "12", ".", "\t"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(3000)]
+    tokenizer = Tokenizer.from_file(f"{VOCABULARY}.json")
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    encoder = TextEncoder(f"{VOCABULARY}.tiktoken")
+    for _ in range(2):  # the second time, words are known
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
