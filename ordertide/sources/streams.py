@@ -11,12 +11,13 @@ from ordertide.sources.tables import table_path
 def read_table_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The Parquet files of table ``name`` in ``data_dir`` as a stream (new files are picked up as they land)."""
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Table ``name`` in ``data_dir`` as a stream: one Parquet file, or a folder whose new files are picked up as they land."""
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # A stream takes a plain path for a folder; a pattern, which matches only this table, may also find a single file.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_messages(
