@@ -3,6 +3,7 @@
 import base64
 import re
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +45,11 @@ def test_smallest_id_wins_in_any_load_order(spark, small, work_dir, days):
     assert job.fact().where("order_status = 'copy 2'").count() == 2
 
 
+def test_increments_without_repeats_do_not_search_the_sinks(spark, small, work_dir):
+    incremental.curate_with_lookback(spark, small, lookback=timedelta(0), increment=timedelta(days=8), work_dir=work_dir)
+    assert (Path(work_dir) / "batches").exists() and not (Path(work_dir) / "replaced").exists()
+
+
 def test_a_repeated_backfill_adds_nothing(spark, small, work_dir):
     known = curate(read_table(spark, small, "order_staging")).limit(5)
     first = incremental.backfill_staging_range(spark, small, existing_fact=known, work_dir=work_dir)
