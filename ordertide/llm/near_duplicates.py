@@ -100,9 +100,9 @@ def word_keys(words: Words, seed: int) -> np.ndarray:
 
 
 def _sketch(docs: DataFrame, text_column: str) -> DataFrame:
-    """For each row: a 128-bit key of its words, one key for each band, and its shingles."""
+    """For each row: a 128-bit key of its words, one key for each band, and the number of its shingles."""
     kept = [f for f in docs.schema.fields if f.name != text_column]
-    added = "key1 long, key2 long, bands array<long>, shingles binary"
+    added = "key1 long, key2 long, bands array<long>, shingles long"
     schema = T.StructType([*kept, *T.StructType.fromDDL(added).fields])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,16 +117,44 @@ def _sketch(docs: DataFrame, text_column: str) -> DataFrame:
                     keys = mix(keys + _GOLDEN + held[:, k::BAND_REGISTERS])
                 keys = mix(keys + np.arange(BANDS, dtype=np.uint64))
                 ids = [word_keys(words, seed) for seed in (1, 2)]
-                full = np.repeat(hashes, counts).astype("<u4")
-                ends = np.cumsum(np.bincount(text, counts, minlength=n)).astype(np.int64)
-                blobs = [full[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+                total = np.bincount(text, counts, minlength=n).astype(np.int64)
                 bands = pa.ListArray.from_arrays(pa.array(np.arange(0, n * BANDS + 1, BANDS), pa.int32()), pa.array(keys.view(np.int64).ravel()))
                 columns = [part.column(f.name) for f in kept]
-                yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, ids), bands, pa.array(blobs, pa.binary())], schema.names)
+                yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, ids), bands, pa.array(total)], schema.names)
 
     return docs.mapInArrow(sketch, schema)
 
 
+def _add_shingles(texts: DataFrame, docs: DataFrame, text_column: str) -> DataFrame:
+    """``texts``, which have different words each, with the shingles of those words in place of their keys.
+
+    They are made from ``docs`` once more, as storing those of all documents
+    would take more room than the documents.
+    """
+    wanted = frequent_cells(texts.select("key1"), lambda batches: (_cells(batch.column(0)) for batch in batches), 1)
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = set()
+        for batch in batches:
+            for part in slices(batch, text_column):
+                words = hash_words(part.column(text_column), "spaced")
+                ids = [word_keys(words, seed) for seed in (1, 2)]
+                found = {}
+                for at in np.flatnonzero(passes(wanted.value, _cells(pa.array(ids[0])))).tolist():
+                    found.setdefault((int(ids[0][at]), int(ids[1][at])), at)
+                # Copies within a task are made once.
+                at = pa.array([at for key, at in found.items() if key not in done], pa.int64())
+                done.update(found)
+                text, hashes, counts = shingles(hash_words(part.column(text_column).take(at), "spaced"))
+                full = np.repeat(hashes, counts).astype("<u4")
+                ends = np.cumsum(np.bincount(text, counts, minlength=len(at))).astype(np.int64)
+                blobs = [full[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=False)]
+                yield pa.RecordBatch.from_arrays([*(pa.array(x).take(at) for x in ids), pa.array(blobs, pa.binary())], ["key1", "key2", "shingles"])
+
+    made = docs.select(F.col(f"`{text_column}`")).mapInArrow(make, "key1 long, key2 long, shingles binary")
+    return texts.join(made.dropDuplicates(["key1", "key2"]), ["key1", "key2"]).drop("key1", "key2")
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The groups (a, b) of those pairs of rows (x, y) whose exact similarity is high enough."""
 
@@ -284,17 +312,17 @@ def group_near_duplicates(docs: DataFrame, text_column: str = "text", similarity
     Jaccard similarity of ``similarity`` or more over shingles of five words,
     case kept and white space aside.  Documents of fewer words are one
     shingle.  Null texts and texts without words are each alone.  Repeated
-    rows form a group; an empty table gives no rows.
+    rows form a group; an empty table gives no rows.  ``docs`` is read twice.
     """
     texts = materialise(_sketch(docs, text_column).withColumn("row", F.monotonically_increasing_id()), "sketches")
-    worded = texts.where(F.octet_length("shingles") > 0)
+    worded = texts.where("shingles > 0")
     firsts = materialise(worded.groupBy("key1", "key2").agg(F.min("row").alias("first")), "distinct-texts")
-    # Only the size of the shingles takes part in the join, not they themselves.
-    size = F.greatest(F.octet_length("shingles"), F.lit(PART_BYTES // PART_ROWS)).cast("long")
+    size = F.greatest(F.col("shingles") * 4, F.lit(PART_BYTES // PART_ROWS))
     sized = worded.select("row", "bands", size.alias("size"))
     distinct = materialise(sized.join(firsts.select(F.col("first").alias("row")), "row", "left_semi"), "distinct-bands")
     members = materialise(_undecided(_in_shared_buckets(distinct), 2), "undecided")
-    compared = materialise(_only_rows(texts.select("row", "bands", "shingles"), members.select("row").distinct()), "compared")
+    compared = materialise(_only_rows(texts.select("row", "key1", "key2", "bands"), members.select("row").distinct()), "compared-keys")
+    compared = materialise(_add_shingles(compared, docs, text_column), "compared")
 
     roots = connected(_verify(_candidates(members), compared, similarity))
     members = materialise(_undecided(_regroup(members, roots), 4), "undecided")

@@ -7,6 +7,7 @@ import re
 import time
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from ordertide.llm import (
     token_counts,
 )
 from ordertide.llm.tokens import END_OF_TEXT, TextEncoder
+from ordertide.workspace import shared_root
 
 VOCABULARY = f"{os.environ.get('TOKENIZER_DIR', '')}/byte_bpe_50k"
 #: Rows that every operator must take: null, empty, only white space, repeated, one very long word.
@@ -78,6 +80,17 @@ def test_near_duplicates_in_a_large_family(spark):
     assert sorted(map(sorted, groups.values())) == [[i, i + 200] for i in range(200)]
 
 
+def test_near_duplicates_store_little_for_texts_that_are_alone(spark):
+    rows = [(i, " ".join(words_of(i, 400, 10**6))) for i in range(1500)]
+    rows += [(9000, rows[0][1] + " more"), (9001, rows[1][1].replace(" ", "  "))]
+    root = Path(shared_root(spark).removeprefix("file:"))
+    before = set(root.rglob("*.parquet"))
+    found = near_duplicates.group_near_duplicates(docs(spark, rows).select("doc_id", "text")).collect()
+    stored = sum(path.stat().st_size for path in set(root.rglob("*.parquet")) - before if path.is_file())
+    assert len({r.group_row for r in found}) == 1500
+    assert stored < 0.4 * sum(len(text) for _, text in rows)
+
+
 def test_packing_round_trip(spark):
     rows = [(100 + i, " ".join(words_of(i, random.Random(i).randrange(1, 700)))) for i in range(60)] + ODD
     packed = packing.pack(docs(spark, rows), f"{VOCABULARY}.tiktoken", size=128, steps=40).collect()
