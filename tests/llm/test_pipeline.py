@@ -1,12 +1,15 @@
 """The stages from raw documents to packed sequences, on documents made up for the test."""
 
 import os
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ordertide.workspace import shared_root
+
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
 
@@ -45,3 +48,14 @@ def test_stages_keep_the_columns_of_documents(spark, data_root):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, f"{data_root}/odd").schema.names == docs.columns
     assert docs.where(F.col("text").isNull()).count() > 0
+
+
+def test_removing_near_duplicates_leaves_little_to_later_stages(spark):
+    """Its tables stay on disk while the later stages run."""
+    texts = [sentence(i, 400) for i in range(1000)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " more"])), "doc_id long, text string")
+    root = Path(shared_root(spark).removeprefix("file:"))
+    before = set(root.rglob("*.parquet"))
+    assert corpus_pipeline.remove_near_duplicates(spark, docs, "").count() == 1000
+    stored = sum(path.stat().st_size for path in set(root.rglob("*.parquet")) - before if path.is_file())
+    assert stored < 0.3 * sum(map(len, texts))
